@@ -68,11 +68,16 @@ def literal_vector(weights: Sequence[float]) -> Column:
 
 
 def sparse_dot(indices: Column | str, values: Column | str, weights: Column) -> Column:
-    """w . x for a sparse vector and a dense weight array (0-based indices)."""
+    """w . x for a sparse vector and a dense weight array (0-based indices).
+
+    The lookup never raises: Catalyst may evaluate a pushed-down predicate on
+    this value before an upstream validity filter, so an out-of-range index
+    must give null rather than fail the job.
+    """
     return F.aggregate(
         F.arrays_zip(_col(indices).alias("i"), _col(values).alias("v")),
         F.lit(0.0),
-        lambda acc, e: acc + e["v"] * F.element_at(weights, e["i"] + 1),
+        lambda acc, e: acc + e["v"] * F.get(weights, e["i"]),
     )
 
 
