@@ -58,14 +58,29 @@ def _contains(needle: str):
     return lambda line: line.contains(F.lit(needle))
 
 
+def explode_elements(df: DataFrame, keys: Sequence[str], array: Column, name: str, pos: str | None = None) -> DataFrame:
+    """One row per element of ``array`` (keys, optional 0-based ``pos``, ``name``); empty or null arrays give nothing.
+
+    A plain ``explode`` makes Catalyst add a ``size(array) > 0`` filter below
+    the generator, which evaluates the array expression (a split or a
+    tokenization) a second time.  The outer form has no such filter; its
+    placeholder rows for empty arrays are dropped above the generator.
+    """
+    if pos is None:
+        out = df.select(*keys, F.explode_outer(array).alias(name))
+    else:
+        out = df.select(*keys, F.posexplode_outer(array).alias(pos, name))
+    return out.filter(F.col(name).isNotNull())
+
+
 def explode_lines(df: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
     """One row per line of ``text``: keys, ``line_index`` (0-based) and ``line``; null text gives nothing."""
-    return df.select(*keys, F.posexplode(split_lines(F.col(text))).alias("line_index", "line"))
+    return explode_elements(df, keys, split_lines(F.col(text)), "line", pos="line_index")
 
 
 def explode_tokens(df: DataFrame, keys: Sequence[str], text: str = "line") -> DataFrame:
     """One row per token: keys, ``pos`` (0-based) and ``token``."""
-    return df.select(*keys, F.posexplode(tokenize(F.col(text))).alias("pos", "token"))
+    return explode_elements(df, keys, tokenize(F.col(text)), "token", pos="pos")
 
 
 def hashing_tf(
@@ -76,7 +91,7 @@ def hashing_tf(
     When ``docs`` is already partitioned by its keys (as after de-duplication),
     the count reuses that partitioning and adds no shuffle.
     """
-    exploded = docs.select(*keys, F.explode(F.col(tokens)).alias("_token"))
+    exploded = explode_elements(docs, keys, F.col(tokens), "_token")
     return exploded.groupBy(*keys, hash_bucket("_token", num_features).alias("bucket")).agg(
         F.count(F.lit(1)).cast("double").alias("tf")
     )
@@ -114,5 +129,5 @@ def idf_of_unseen(n_docs: int) -> float:
 
 def token_counts(docs: DataFrame, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
     """(keys..., token, n): how often each non-empty token occurs in each document."""
-    exploded = docs.select(*keys, F.explode(non_empty(F.col(tokens))).alias("token"))
+    exploded = explode_elements(docs, keys, non_empty(F.col(tokens)), "token")
     return exploded.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))

@@ -46,14 +46,13 @@ def with_feature_vector(
             attrs.append({"type": "nominal", "idx": j, "name": f"f{j}", "vals": [str(float(v)) for v in range(int(categorical[j]))]})
         else:
             attrs.append({"type": "numeric", "idx": j, "name": f"f{j}"})
-    nominal = [a for a in attrs if a["type"] == "nominal"]
-    numeric = [{"idx": a["idx"], "name": a["name"]} for a in attrs if a["type"] == "numeric"]
-    meta = {
-        "ml_attr": {
-            "attrs": {"nominal": [{"idx": a["idx"], "name": a["name"], "vals": a["vals"]} for a in nominal], "numeric": numeric},
-            "num_attrs": num_features,
-        }
+    groups = {
+        "nominal": [{"idx": a["idx"], "name": a["name"], "vals": a["vals"]} for a in attrs if a["type"] == "nominal"],
+        "numeric": [{"idx": a["idx"], "name": a["name"]} for a in attrs if a["type"] == "numeric"],
     }
+    # An empty JSON array reads back as a number array, not a list of
+    # attributes, so empty groups are left out.
+    meta = {"ml_attr": {"attrs": {k: v for k, v in groups.items() if v}, "num_attrs": num_features}}
     return df.withColumn(out, vec.alias(out, metadata=meta))
 
 

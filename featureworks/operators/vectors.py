@@ -26,6 +26,22 @@ def vector_entries(df: DataFrame, keys: Sequence[str], indices: str = "indices",
     return e.select(*keys, F.col("_e.i").cast("int").alias("feature"), F.col("_e.v").alias("value"))
 
 
+def dense_entries(
+    df: DataFrame, keys: Sequence[str], size: str = "size", indices: str = "indices", values: str = "feature_values"
+) -> DataFrame:
+    """One row per position 0..size-1 of each vector: keys..., ``feature`` and ``value`` (0.0 where nothing is stored).
+
+    Written as the stored entries plus the absent positions
+    (``array_except`` of all positions and the stored indices), so each
+    generated row carries only the keys, never the vector itself.
+    """
+    stored = vector_entries(df, keys, indices, values)
+    absent = df.filter(F.col(size) > 0).select(
+        *keys, F.explode(F.array_except(F.sequence(F.lit(0), F.col(size) - 1), F.col(indices))).alias("feature")
+    )
+    return stored.unionByName(absent.select(*keys, F.col("feature").cast("int"), F.lit(0.0).alias("value")))
+
+
 def densify(df: DataFrame, size: str = "size", indices: str = "indices", values: str = "feature_values", out: str = "dense") -> DataFrame:
     """Add ``out``: the dense array of each sparse vector, implicit zeros written out."""
     return df.withColumn(out, dense_when_sized(size, indices, values))

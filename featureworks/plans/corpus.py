@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.text import DEFAULT_NUM_FEATURES, as_document, hash_bucket, non_empty, split_lines, tokenize, utf16_sort_key
 from featureworks.operators.text import (
+    explode_elements,
     explode_lines,
     explode_tokens,
     filter_contains,
@@ -133,7 +134,7 @@ def token_document_frequency(spark: SparkSession, location: Location) -> DataFra
 def _token_totals(spark: SparkSession, location: Location) -> DataFrame:
     """(token, n): total count of every non-empty token over all lines."""
     docs = document_tokens(spark, location)
-    return docs.select(F.explode(non_empty(F.col("tokens"))).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return explode_elements(docs, [], non_empty(F.col("tokens")), "token").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_vocabulary(spark: SparkSession, location: Location, min_count: int = 5) -> DataFrame:
@@ -164,7 +165,7 @@ def top_tfidf_terms(spark: SparkSession, location: Location, k: int = 5) -> Data
 
 def hash_bucket_collisions(spark: SparkSession, location: Location, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
     """(bucket, n_tokens, tokens): buckets shared by two or more distinct tokens (empty token included)."""
-    distinct_tokens = document_tokens(spark, location).select(F.explode("tokens").alias("token")).distinct()
+    distinct_tokens = explode_elements(document_tokens(spark, location), [], F.col("tokens"), "token").distinct()
     bucketed = distinct_tokens.select(hash_bucket("token", num_features).alias("bucket"), "token")
     grouped = bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n_tokens"),

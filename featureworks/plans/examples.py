@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from featureworks.operators.sampling import keyed_sample as _keyed_sample
 from featureworks.operators.sampling import subtract_content
 from featureworks.operators.vectors import (
+    dense_entries,
     densify,
     feature_moments as _moments,
     normalize,
@@ -32,8 +33,8 @@ def examples_table(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def distinct_examples(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per example_id."""
-    return examples_table(spark, location).select(*EXAMPLE_COLUMNS).dropDuplicates(["example_id"])
+    """One row per example_id: copies share a key, so one hash shuffle on it and a local hash de-duplication."""
+    return examples_table(spark, location).select(*EXAMPLE_COLUMNS).repartition("example_id").distinct()
 
 
 def densify_examples(spark: SparkSession, location: Location) -> DataFrame:
@@ -76,7 +77,7 @@ def standardize_features(spark: SparkSession, location: Location, dataset: str |
     if dataset is not None:
         ex = ex.filter(F.col("dataset") == dataset)
     moments = _moments(ex)
-    dense = densify(ex).select("example_id", "dataset", F.posexplode("dense").alias("feature", "value"))
+    dense = dense_entries(ex, ["example_id", "dataset"])
     scaled = scale_entries(dense, moments, width_bound(ex), center=True)
     return scaled.select("example_id", F.col("feature").cast("int"), F.col("scaled").alias("value"))
 

@@ -16,8 +16,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"

@@ -32,13 +32,16 @@ def corpus_table(spark: SparkSession, location: Location) -> DataFrame:
 def distinct_lines(corpus: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``line_id`` (rows with the same id are identical copies).
 
-    The result is hash-partitioned by ``line_id``, so later per-document
-    aggregates reuse that partitioning.
+    Copies are few, so the rows are hash-partitioned by ``line_id`` once and
+    de-duplicated with a hash aggregate inside each partition (a
+    ``dropDuplicates`` would sort every text by key instead).  The result
+    stays partitioned by ``line_id``, so later per-document aggregates add no
+    shuffle.
     """
     cols = columns or CORPUS_COLUMNS
     if "line_id" not in cols:
         cols = ["line_id", *cols]
-    return corpus.select(*cols).dropDuplicates(["line_id"])
+    return corpus.select(*cols).repartition("line_id").distinct()
 
 
 def corpus_documents(spark: SparkSession, location: Location, columns: list[str] | None = None) -> DataFrame:
