@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureworks.operators.ordered import block_of, quantile_edges, running_totals
+from featureworks.operators.ordered import join_null_safe, quantile_edges, running_totals, with_block
+from featureworks.session import materialize
 
 
 def _valid(prediction: str, label: str) -> Column:
@@ -64,25 +65,33 @@ def confusion_counts(df: DataFrame, by: Sequence[str] = (), prediction: str = "p
 
 
 def _score_counts(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
-    """(group, score, pos, neg): positives and negatives per distinct score."""
-    valid = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-    return valid.groupBy(group, score).agg(
-        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
+    """(group, score, pos, neg, n_valid) per distinct (group, score), rows with a null score or label included.
+
+    ``n_valid`` counts rows with both set.  Every other ROC table (class
+    totals, the group list, running totals) is derived from this one
+    aggregate, which the exact ROC operators materialize once, so the input is
+    read and shuffled a single time however many passes the running totals make.
+    """
+    has = F.col(score).isNotNull() & F.col(label).isNotNull()
+    return df.groupBy(group, score).agg(
+        F.count_if(has & (F.col(label) == 1.0)).alias("pos"),
+        F.count_if(has & (F.col(label) == 0.0)).alias("neg"),
+        F.count_if(has).alias("n_valid"),
     )
 
 
-def _class_totals(df: DataFrame, group: str, score: str, label: str) -> DataFrame:
-    """(group, n_pos, n_neg, binary): class sizes, and whether every label is 0 or 1."""
-    valid = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
-    return valid.groupBy(group).agg(
-        F.count_if(F.col(label) == 1.0).alias("n_pos"),
-        F.count_if(F.col(label) == 0.0).alias("n_neg"),
-        F.bool_and((F.col(label) == 0.0) | (F.col(label) == 1.0)).alias("binary"),
-    )
+def _scored(counts: DataFrame, group: str, score: str) -> DataFrame:
+    """(group, score, pos, neg) for scores with at least one labelled row."""
+    return counts.filter(F.col("n_valid") > 0).select(group, score, "pos", "neg")
 
 
-def _groups(df: DataFrame, group: str) -> DataFrame:
-    return df.select(group).distinct()
+def _class_totals(counts: DataFrame, group: str) -> DataFrame:
+    """(group, n_pos, n_neg, binary) for every group: class sizes, and whether every label is 0 or 1."""
+    return counts.groupBy(group).agg(
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("n_neg"),
+        (F.sum("n_valid") == F.sum("pos") + F.sum("neg")).alias("binary"),
+    )
 
 
 def area_under_roc(df: DataFrame, group: str = "model_name", score: str = "score", label: str = "label") -> DataFrame:
@@ -92,15 +101,14 @@ def area_under_roc(df: DataFrame, group: str = "model_name", score: str = "score
     null when a class is empty or any label is not 0 or 1.  Every group present
     in ``df`` gets a row.
     """
-    counts = _score_counts(df, group, score, label)
-    ranked = running_totals(counts, group, score, ["neg"])
+    counts = materialize(_score_counts(df, group, score, label))
+    ranked = running_totals(_scored(counts, group, score), group, score, ["neg"])
     area = ranked.groupBy(group).agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_area"))
-    return _finish_auc(df, group, score, label, area)
+    return _finish_auc(_class_totals(counts, group), group, area)
 
 
-def _finish_auc(df: DataFrame, group: str, score: str, label: str, area: DataFrame) -> DataFrame:
-    totals = _class_totals(df, group, score, label)
-    out = _groups(df, group).join(totals, group, "left").join(area, group, "left")
+def _finish_auc(totals: DataFrame, group: str, area: DataFrame) -> DataFrame:
+    out = join_null_safe(totals, area, [group], "left")
     defined = (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & F.col("binary")
     return out.select(
         group,
@@ -120,14 +128,12 @@ def approx_area_under_roc(
     """
     valid = df.filter(F.col(score).isNotNull() & F.col(label).isNotNull())
     edges = quantile_edges(valid, group, score, bins)
-    binned = valid.join(edges, group).select(group, block_of("_edges", score).alias("_bin"), label)
-    counts = binned.groupBy(group, "_bin").agg(
-        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg")
-    )
+    binned = with_block(join_null_safe(df, edges, [group], "left"), "_edges", score, "_bin", bins)
+    counts = _score_counts(binned.withColumn("_bin", F.when(F.col(score).isNotNull(), F.col("_bin"))), group, "_bin", label)
     below = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    ranked = _scored(counts, group, "_bin").withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
     area = ranked.groupBy(group).agg(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_area"))
-    return _finish_auc(df, group, score, label, area)
+    return _finish_auc(_class_totals(counts, group), group, area)
 
 
 def roc_curve(df: DataFrame, group: str = "model_name", score: str = "score", label: str = "label") -> DataFrame:
@@ -136,10 +142,10 @@ def roc_curve(df: DataFrame, group: str = "model_name", score: str = "score", la
     fpr and tpr at threshold s count rows scoring at least s.  Only groups
     with a defined AUC get points.
     """
-    counts = _score_counts(df, group, score, label)
-    ranked = running_totals(counts, group, score, ["pos", "neg"])
-    totals = _class_totals(df, group, score, label).filter((F.col("n_pos") > 0) & (F.col("n_neg") > 0) & F.col("binary"))
-    pts = ranked.join(totals, group).select(
+    counts = materialize(_score_counts(df, group, score, label))
+    ranked = running_totals(_scored(counts, group, score), group, score, ["pos", "neg"])
+    totals = _class_totals(counts, group).filter((F.col("n_pos") > 0) & (F.col("n_neg") > 0) & F.col("binary"))
+    pts = join_null_safe(ranked, totals, [group]).select(
         group,
         F.col(score).alias("threshold"),
         ((F.col("n_neg") - F.col("neg_below")) / F.col("n_neg")).alias("fpr"),

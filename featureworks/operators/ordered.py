@@ -19,15 +19,41 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCKS = 1000
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` compared with ``<=>``: a null key matches a null key.
+
+    Unlike an equality join, this lets Catalyst infer no ``isnotnull`` filter
+    to push into either side, so several branches computed from one
+    aggregate keep identical plans and share its exchange.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def quantile_edges(df: DataFrame, group: str, key: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     """(group, _edges): up to ``blocks - 1`` distinct approximate quantiles of ``key`` per group."""
     probs = [i / blocks for i in range(1, blocks)]
     return df.groupBy(group).agg(F.array_distinct(F.percentile_approx(key, probs, 10 * blocks)).alias("_edges"))
 
 
-def block_of(edges: str, key: str):
-    """Index of the key range a value falls in: the number of edges below it."""
-    return F.size(F.filter(F.col(edges), lambda e: e < F.col(key)))
+def with_block(df: DataFrame, edges: str, key: str, out: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+    """Add ``out``: the number of entries of the ascending array ``edges`` below ``key`` (0 for a null key).
+
+    A binary search of ``ceil(log2(blocks))`` steps, each a plain comparison
+    with one array element, so the work per row stays logarithmic and inside
+    generated code instead of a lambda over every edge.
+    """
+    step = 1 << max(0, (max(blocks - 1, 1)).bit_length() - 1)
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        probe = F.try_element_at(F.col(edges), F.col(out) + F.lit(step))
+        df = df.withColumn(out, F.when(probe < F.col(key), F.col(out) + F.lit(step)).otherwise(F.col(out)))
+        step //= 2
+    return df
 
 
 def running_totals(
@@ -38,7 +64,7 @@ def running_totals(
     ``df`` must hold one row per (group, key), as after a ``groupBy(group, key)``.
     """
     edges = quantile_edges(df, group, key, blocks)
-    tagged = df.join(edges, group).withColumn("_block", block_of("_edges", key)).drop("_edges")
+    tagged = with_block(join_null_safe(df, edges, [group]), "_edges", key, "_block", blocks).drop("_edges")
 
     per_block = tagged.groupBy(group, "_block").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
     before_block = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -50,5 +76,5 @@ def running_totals(
     inside = tagged.select(
         *df.columns, "_block", *[F.coalesce(F.sum(v).over(before_row), F.lit(0)).alias(f"_in_{v}") for v in values]
     )
-    joined = inside.join(offsets, [group, "_block"])
+    joined = join_null_safe(inside, offsets, [group, "_block"])
     return joined.select(*df.columns, *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"{v}_below") for v in values])

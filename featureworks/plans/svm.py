@@ -110,13 +110,20 @@ def svm_regularization_sweep(
 def svm_holdout_auc(
     spark: SparkSession, location: Location, dataset: str = "spam_terms", iterations: int = 100, fraction: float = 0.6, seed: int = 11
 ) -> DataFrame:
-    """(dataset, n_train, n_test, auc): parse LIBSVM lines, keyed 60/40 split, train, score held-out lines."""
-    rows = libsvm_examples(spark, location).filter(F.col("dataset") == dataset)
-    in_train = in_keyed_sample(F.col("record_id"), fraction, seed)
-    train = rows.filter(in_train)
-    test = subtract_content(rows.filter(~in_train), train)
-    w = fit_svm(train, _num_features(spark, location, dataset), iterations, 1.0, 1.0, "l2")
-    return _holdout(spark, train, test, w, {"dataset": dataset})
+    """(dataset, n_train, n_test, auc): parse LIBSVM lines, keyed 60/40 split, train, score held-out lines.
+
+    The dataset's parsed rows are kept for the job, so the lines are parsed
+    once for training, the content subtraction, the counts and the scoring.
+    """
+    rows = libsvm_examples(spark, location).filter(F.col("dataset") == dataset).persist()
+    try:
+        in_train = in_keyed_sample(F.col("record_id"), fraction, seed)
+        train = rows.filter(in_train)
+        test = subtract_content(rows.filter(~in_train), train)
+        w = fit_svm(train, _num_features(spark, location, dataset), iterations, 1.0, 1.0, "l2")
+        return _holdout(spark, train, test, w, {"dataset": dataset})
+    finally:
+        rows.unpersist()
 
 
 def embedding_svm_auc(spark: SparkSession, location: Location, iterations: int = 100, fraction: float = 0.6, seed: int = 11) -> DataFrame:

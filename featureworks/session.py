@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -40,6 +40,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For an intermediate that several branches of a plan read: they then scan
+    the checkpoint instead of each recomputing (and re-shuffling) the input.
+    A reliable checkpoint also survives the loss of the executors that made it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app_name: str = "featureworks", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session with adaptive execution on, for command-line runs and tests.
 

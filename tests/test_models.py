@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featureworks.operators.bayes import fit_multinomial_nb, model_table, predict_multinomial_nb
 from featureworks.operators.linear import fit_svm, least_squares_exact, least_squares_gd, least_squares_stats
 from featureworks.operators.metrics import area_under_roc, evaluate, roc_curve
-from featureworks.operators.ordered import running_totals
+from featureworks.operators.ordered import running_totals, with_block
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
 from featureworks.operators.word_vectors import nearest
 
@@ -52,6 +52,22 @@ def test_running_totals_exact_with_few_blocks(spark):
             acc += k % 5 + g
 
 
+def test_block_search_matches_counting(spark):
+    import bisect
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for n_edges in (0, 1, 2, 3, 7, 8, 9, 500, 999):
+        edges = sorted(rnd.sample(range(-2000, 2000), n_edges))
+        keys = [None, -5000.0, 5000.0] + [float(e) for e in edges[:5]] + [rnd.uniform(-2100, 2100) for _ in range(20)]
+        rows += [(n_edges, [float(e) for e in edges], k) for k in keys]
+    df = spark.createDataFrame(rows, "n int, edges array<double>, k double")
+    for r in with_block(df, "edges", "k", "b", blocks=1000).collect():
+        want = 0 if r["k"] is None else bisect.bisect_left(r["edges"], r["k"])
+        assert r["b"] == want, (r["n"], r["k"])
+
+
 def test_roc_curve_endpoints(spark):
     df = spark.createDataFrame([(1, 0.9, 1.0), (1, 0.5, 1.0), (1, 0.5, 0.0), (1, 0.1, 0.0)], "g int, score double, label double")
     pts = {r["threshold"]: (r["fpr"], r["tpr"]) for r in roc_curve(df, "g").collect()}
