@@ -4,7 +4,9 @@ Training uses Spark ML's ``Word2Vec``: the vocabulary count is a
 distributed word count, and each of ``num_partitions`` tasks trains on its
 share of the sentences, after which the partial vectors are combined.  More
 partitions train faster and slightly less accurately; the default scales
-with the size of the corpus.
+with the size of the corpus and stops at the cluster's default parallelism,
+since partitions beyond the available cores only add averaging (and vector
+deltas to combine) without training any faster.
 
 Neighbour search is a scan: the query vector (one row) becomes a literal,
 every candidate's cosine is a built-in array expression, and the top k is a
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tokens per training partition when the partition count is derived from the corpus.
-TOKENS_PER_PARTITION = 1_000_000
+TOKENS_PER_PARTITION = 250_000
 
 
 def fit_word2vec(
@@ -40,11 +42,12 @@ def fit_word2vec(
 
     ``sentences`` holds one token array per sentence.  Without
     ``num_partitions``, one partition is used per ``TOKENS_PER_PARTITION``
-    tokens.
+    tokens, at most the session's default parallelism.
     """
     if num_partitions is None:
         n_tokens = sentences.agg(F.coalesce(F.sum(F.size(tokens)), F.lit(0))).first()[0]
-        num_partitions = max(1, -(-int(n_tokens) // TOKENS_PER_PARTITION))
+        cores = sentences.sparkSession.sparkContext.defaultParallelism
+        num_partitions = max(1, min(cores, -(-int(n_tokens) // TOKENS_PER_PARTITION)))
     model = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,

@@ -119,8 +119,15 @@ def language_id_naive_bayes(
     rows = docs.select(
         F.col("doc_id").alias("id"), F.col("lang").alias("label"), in_keyed_sample(F.col("text"), fraction, seed).alias("train")
     ).persist()
-    toks = docs.select(F.col("doc_id").alias("id"), tokenize(as_document(F.col("text"))).alias("tokens"))
+    # Documents move to their doc_id partition as text, before tokenizing: the
+    # per-document term count then needs no second shuffle, and raw text is
+    # smaller on the wire than its (document, bucket, count) triples.
+    by_doc = docs.select("doc_id", "text").repartition("doc_id")
+    toks = by_doc.select(F.col("doc_id").alias("id"), tokenize(as_document(F.col("text"))).alias("tokens"))
     tf = hashing_tf(toks, ["id"], num_features=num_features).persist()
+    # Fill the cache in one job: the fit reads tf from several branches at
+    # once, which would otherwise each tokenize the documents.
+    tf.count()
     train_ids = rows.filter("train").select("id", "label")
     n_train = train_ids.count()
     idf = fit_idf(tf.join(train_ids.select("id"), "id"), n_train, ["id"])
