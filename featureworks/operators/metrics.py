@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureworks.operators.ordered import join_null_safe, quantile_edges, running_totals, with_block
+from featureworks.operators.joins import join_null_safe
+from featureworks.operators.ordered import quantile_edges, running_totals, with_block
 from featureworks.session import materialize
 
 

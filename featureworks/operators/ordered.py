@@ -16,22 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCKS = 1000
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` compared with ``<=>``: a null key matches a null key.
+from featureworks.operators.joins import join_null_safe
 
-    Unlike an equality join, this lets Catalyst infer no ``isnotnull`` filter
-    to push into either side, so several branches computed from one
-    aggregate keep identical plans and share its exchange.
-    """
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        eq = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = eq if cond is None else cond & eq
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+DEFAULT_BLOCKS = 1000
 
 
 def quantile_edges(df: DataFrame, group: str, key: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
