@@ -64,6 +64,15 @@ def tree_node_table(spark: SparkSession, location: Location, dataset: str = "sen
     return node_table(spark, model)
 
 
+def tree_regressor_node_table(spark: SparkSession, location: Location, dataset: str = "house_value") -> DataFrame:
+    """(node_id, feature, threshold, categories, left, right, prediction) of the variance tree on a regression dataset.
+
+    Leaves predict the mean label of their training rows, so the splits of a
+    regression tree can be checked the same way as a classifier's.
+    """
+    return tree_node_table(spark, location, dataset, "regression")
+
+
 def _report(spark: SparkSession, rows: DataFrame, model, task: str, dataset: str) -> DataFrame:
     scored = predict_tree(rows.select("label", "features"), model)
     m = evaluate(scored).first()
@@ -104,6 +113,7 @@ JOBS = [
     "tree_classifier_predictions",
     "tree_regressor_predictions",
     "tree_node_table",
+    "tree_regressor_node_table",
     "tree_classifier_training_error",
     "tree_regressor_training_mse",
     "tree_categorical_classifier",

@@ -63,3 +63,18 @@ def test_tree_predictions_follow_node_table(spark, sf001):
         counts = {c: labels.count(c) for c in set(labels)}
         best = max(counts.values())
         assert nodes[k]["prediction"] == min(c for c, v in counts.items() if v == best)
+
+
+def test_regression_leaves_hold_mean_labels(spark, sf001):
+    rows, model = trees.fit_example_tree(spark, sf001, "house_value", "regression")
+    nodes = {r["node_id"]: r for r in trees.tree_regressor_node_table(spark, sf001).collect()}
+    assert {r["node_id"] for r in trees.node_table(spark, model).collect()} == set(nodes)
+    leaf_rows = {}
+    for r in rows.select("label", "features").collect():
+        x = r["features"].toArray()
+        k = 0
+        while nodes[k]["left"] is not None:
+            k = nodes[k]["left"] if x[nodes[k]["feature"]] <= nodes[k]["threshold"] else nodes[k]["right"]
+        leaf_rows.setdefault(k, []).append(r["label"])
+    for k, labels in leaf_rows.items():
+        assert math.isclose(nodes[k]["prediction"], sum(labels) / len(labels), rel_tol=1e-9, abs_tol=1e-12)
