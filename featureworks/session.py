@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Streaming de-duplication remembers every key it has seen, so its state
+# grows with the stream; RocksDB keeps it on local disk (and in the
+# checkpoint) instead of on the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -58,7 +63,8 @@ def local_session(app_name: str = "featureworks", cores: str = "*", shuffle_part
 
     On a cluster, use the session the launcher provides instead; the settings
     below are the ones this library relies on there too (AQE with skew-join
-    splitting and partition coalescing, UTC timestamps).
+    splitting and partition coalescing, UTC timestamps, RocksDB state for
+    the streaming jobs).
     """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -71,6 +77,7 @@ def local_session(app_name: str = "featureworks", cores: str = "*", shuffle_part
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -13,6 +13,8 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from featureworks.session import ROCKSDB_STATE_STORE
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,6 +27,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if not SparkConf().get("spark.checkpoint.dir", None):
         builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
