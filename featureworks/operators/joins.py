@@ -1,4 +1,5 @@
-"""Join helpers: null-safe key joins, and broadcasts behind a size check."""
+"""Plan-shaping helpers: null-safe key joins, broadcasts behind a size check,
+and a barrier that stops filters from being pushed below a point."""
 
 from __future__ import annotations
 
@@ -34,3 +35,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS)
     """
     n = table.limit(max_rows + 1).count()
     return F.broadcast(table) if n <= max_rows else table
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, behind a point that no filter is pushed below.
+
+    Catalyst pushes filters below projections by copying the projected
+    expressions into the condition (higher-order functions get no common
+    subexpression elimination, so a filter on a parse result re-runs the
+    parse), and below aggregates and shuffles when they test a grouping key,
+    which makes otherwise equal branches differ so their shuffle is no longer
+    shared.  A one-element ``inline`` is a generator, and filters on a
+    generator's output stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureworks.operators.joins import evaluate_once
 from featureworks.operators.sampling import keyed_sample as _keyed_sample
 from featureworks.operators.sampling import subtract_content
 from featureworks.operators.vectors import (
@@ -33,8 +34,13 @@ def examples_table(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def distinct_examples(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per example_id: copies share a key, so one hash shuffle on it and a local hash de-duplication."""
-    return examples_table(spark, location).select(*EXAMPLE_COLUMNS).repartition("example_id").distinct()
+    """One row per example_id: copies share a key, so one hash shuffle on it and a local hash de-duplication.
+
+    Jobs read the result from several branches (widths, stored entries,
+    absent entries); the barrier keeps their filters above the shuffle, so
+    all branches share that one exchange.
+    """
+    return evaluate_once(examples_table(spark, location).select(*EXAMPLE_COLUMNS).repartition("example_id").distinct())
 
 
 def densify_examples(spark: SparkSession, location: Location) -> DataFrame:
