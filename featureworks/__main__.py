@@ -54,6 +54,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", action="store_true", help="print the first rows")
     run.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
+    run.add_argument(
+        "--checkpoint-dir",
+        help="shared folder for checkpoints and job tables, used only when the session names no spark.checkpoint.dir",
+    )
     args = parser.parse_args(argv)
 
     jobs = catalog()
@@ -72,9 +76,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from featureworks.session import local_session
+    from featureworks.session import CHECKPOINT_DIR_KEY, local_session
 
     spark = local_session(cores=args.master[6:-1]) if args.master else SparkSession.builder.getOrCreate()
+    if args.checkpoint_dir and not spark.conf.get(CHECKPOINT_DIR_KEY, None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = jobs[args.job](spark, location, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
