@@ -137,3 +137,27 @@ def test_svm_holdout_auc_matches_brute_force(spark, sf001):
     got = svm.svm_holdout_auc(spark, sf001).first()
     assert (got["n_train"], got["n_test"]) == (len(train), len(test))
     assert math.isclose(got["auc"], want, rel_tol=1e-9)
+
+
+def test_embedding_svm_auc_matches_brute_force(spark, sf001):
+    emb = _rows("SELECT vec_id, label, embedding FROM embeddings", sf001)
+    usable = [
+        r for r in emb
+        if r["embedding"] is not None and r["label"] is not None and all(v is not None for v in r["embedding"])
+    ]
+    train = [r for r in usable if _in_train(r["vec_id"])]
+    test = [r for r in usable if not _in_train(r["vec_id"])]
+
+    def xy(rows):
+        return (
+            np.array([[float(v) for v in r["embedding"]] for r in rows]),
+            np.array([1.0 if r["label"] >= 5 else 0.0 for r in rows]),
+        )
+
+    x, y = xy(train)
+    w = _svm(x, y, 100, 1.0)
+    xt, yt = xy(test)
+    want = _pairwise_auc(xt @ w, yt)
+    got = svm.embedding_svm_auc(spark, sf001).first()
+    assert (got["n_train"], got["n_test"]) == (len(train), len(test))
+    assert math.isclose(got["auc"], want, rel_tol=1e-9)

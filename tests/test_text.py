@@ -13,7 +13,7 @@ from featureworks.sources.text import read_text_lines
 
 
 def java_hash(s: str) -> int:
-    """Reference: h = 31*h + u over UTF-16 code units, wrapping at 32 bits."""
+    """Brute force: h = 31*h + u over UTF-16 code units, wrapping at 32 bits."""
     b = s.encode("utf-16-be")
     h = 0
     for i in range(0, len(b), 2):
