@@ -88,8 +88,8 @@ def hashing_tf(
 ) -> DataFrame:
     """Term counts per hash bucket: (keys..., bucket, tf) with tf > 0; colliding tokens add up.
 
-    When ``docs`` is already partitioned by its keys (as after de-duplication),
-    the count reuses that partitioning and adds no shuffle.
+    Counts combine map-side first, so a document holding a large share of
+    all tokens is still reduced in parallel across its buckets.
     """
     exploded = explode_elements(docs, keys, F.col(tokens), "_token")
     return exploded.groupBy(*keys, hash_bucket("_token", num_features).alias("bucket")).agg(

@@ -34,13 +34,15 @@ def examples_table(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def distinct_examples(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per example_id: copies share a key, so one hash shuffle on it and a local hash de-duplication.
+    """One row per example_id (rows sharing an id are identical copies), by a hash ``distinct``.
 
-    Jobs read the result from several branches (widths, stored entries,
-    absent entries); the barrier keeps their filters above the shuffle, so
-    all branches share that one exchange.
+    Copies are dropped inside each map partition before the shuffle, so an
+    example repeated very many times reaches its reducer as at most one row
+    per map partition.  Jobs read the result from several branches (widths,
+    stored entries, absent entries); the barrier keeps their filters above
+    the shuffle, so all branches share that one exchange.
     """
-    return evaluate_once(examples_table(spark, location).select(*EXAMPLE_COLUMNS).repartition("example_id").distinct())
+    return evaluate_once(examples_table(spark, location).select(*EXAMPLE_COLUMNS).distinct())
 
 
 def densify_examples(spark: SparkSession, location: Location) -> DataFrame:

@@ -32,16 +32,17 @@ def corpus_table(spark: SparkSession, location: Location) -> DataFrame:
 def distinct_lines(corpus: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``line_id`` (rows with the same id are identical copies).
 
-    Copies are few, so the rows are hash-partitioned by ``line_id`` once and
-    de-duplicated with a hash aggregate inside each partition (a
-    ``dropDuplicates`` would sort every text by key instead).  The result
-    stays partitioned by ``line_id``, so later per-document aggregates add no
-    shuffle.
+    A hash ``distinct`` over the selected columns: copies are dropped inside
+    each map partition before the shuffle, so a line delivered very many times
+    (even a large share of all rows) reaches its reducer as at most one row
+    per map partition.  Shuffling by ``line_id`` first would send every copy
+    of a hot line to one task.  (A ``dropDuplicates`` on the id would sort
+    every text instead of hashing it.)
     """
     cols = columns or CORPUS_COLUMNS
     if "line_id" not in cols:
         cols = ["line_id", *cols]
-    return corpus.select(*cols).repartition("line_id").distinct()
+    return corpus.select(*cols).distinct()
 
 
 def corpus_documents(spark: SparkSession, location: Location, columns: list[str] | None = None) -> DataFrame:
