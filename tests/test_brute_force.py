@@ -161,3 +161,28 @@ def test_embedding_svm_auc_matches_brute_force(spark, sf001):
     got = svm.embedding_svm_auc(spark, sf001).first()
     assert (got["n_train"], got["n_test"]) == (len(train), len(test))
     assert math.isclose(got["auc"], want, rel_tol=1e-9)
+
+
+def test_standardized_svm_auc_matches_brute_force(spark, sf001):
+    def usable(sql_name: str) -> list[dict]:
+        rows = [r for r in _rows(reference_sql(sql_name), sf001) if r["dataset"] == "sensor_faults"]
+        one: dict[int, dict] = {}
+        for r in rows:
+            if r["label"] is None or any(v is not None and math.isnan(v) for v in r["feature_values"]):
+                continue
+            one.setdefault(r["example_id"], r)
+        return list(one.values())
+
+    train, test = usable("keyed_sample"), usable("subtract_examples")
+    x = np.array([_dense(r) for r in train])
+    y = np.array([float(r["label"]) for r in train])
+    mean = x.mean(axis=0)
+    std = x.std(axis=0, ddof=1) if len(y) > 1 else np.zeros(x.shape[1])
+    inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
+    w = _svm((x - mean) * inv, y, 100, 1.0)
+    xt = np.array([_dense(r) for r in test])
+    yt = np.array([float(r["label"]) for r in test])
+    want = _pairwise_auc(((xt - mean) * inv) @ w, yt)
+    got = svm.standardized_svm_auc(spark, sf001).first()
+    assert (got["n_train"], got["n_test"]) == (len(train), len(test))
+    assert math.isclose(got["auc"], want, rel_tol=1e-9)
