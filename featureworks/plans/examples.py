@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureworks.operators.joins import evaluate_once
+from featureworks.operators.ordered import running_totals
 from featureworks.operators.sampling import keyed_sample as _keyed_sample
 from featureworks.operators.sampling import subtract_content
 from featureworks.operators.vectors import (
@@ -170,6 +171,55 @@ def feature_quantile_bins(spark: SparkSession, location: Location, grid: int = 1
     return with_q.select("dataset", F.col("feature").cast("int"), F.col("q").cast("int"), value.alias("value"))
 
 
+def feature_quantile_bins_exact(spark: SparkSession, location: Location) -> DataFrame:
+    """(dataset, feature, q, value): exact percentiles q = 1..99 of every feature, implicit zeros included.
+
+    The q-th value is the smallest v with at least q * m / 100 of the
+    feature's m values at or below it (NaN values left out; null when m = 0).
+    Values are counted per (dataset, feature, value) -- map-side combined, the
+    implicit zeros added as one count per feature -- and running totals in
+    value order come from block-wise windows (``operators.ordered``), so no
+    feature's values are sorted in one task however many rows it has.  Each
+    distinct value then covers the q whose target rank falls inside its run,
+    found by integer arithmetic, and emits those q.  This is the exact
+    counterpart of ``feature_quantile_bins`` and measures its sketch error.
+    """
+    ex = distinct_examples(spark, location)
+    widths = ex.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("_width"))
+    every = widths.filter(F.col("_width") > 0).select(
+        "dataset", "n", F.explode(F.sequence(F.lit(0), F.col("_width") - 1)).alias("feature")
+    )
+    entries = vector_entries(ex, ["dataset"])
+    stored = entries.groupBy("dataset", "feature").agg(F.count(F.lit(1)).alias("stored"))
+    zeros = every.join(stored, ["dataset", "feature"], "left").select(
+        "dataset", "feature", F.lit(0.0).alias("value"), (F.col("n") - F.coalesce(F.col("stored"), F.lit(0))).alias("c")
+    )
+    present = entries.filter(~F.isnan("value")).groupBy("dataset", "feature", "value").agg(F.count(F.lit(1)).alias("c"))
+    counts = (
+        present.unionByName(zeros.filter(F.col("c") > 0))
+        .groupBy("dataset", "feature", "value")
+        .agg(F.sum("c").alias("c"))
+        .select(F.struct("dataset", "feature").alias("_g"), "value", "c")
+    )
+    ranked = running_totals(counts, "_g", "value", ["c"])
+    totals = counts.groupBy("_g").agg(F.sum("c").alias("m"))
+    with_m = ranked.join(totals, "_g")
+    below, upto, m = F.col("c_below"), F.col("c_below") + F.col("c"), F.col("m")
+    q_lo = F.greatest(F.floor(below * 100 / m) + 1, F.lit(1))
+    q_hi = F.least(F.floor(upto * 100 / m), F.lit(99))
+    hits = with_m.filter(q_lo <= q_hi).select(
+        F.col("_g.dataset").alias("dataset"),
+        F.col("_g.feature").cast("int").alias("feature"),
+        F.explode(F.sequence(q_lo.cast("int"), q_hi.cast("int"))).alias("q"),
+        "value",
+    )
+    empty = every.join(totals.select(F.col("_g.dataset").alias("dataset"), F.col("_g.feature").alias("feature")), ["dataset", "feature"], "left_anti")
+    nulls = empty.select(
+        "dataset", F.col("feature").cast("int"), F.explode(F.sequence(F.lit(1), F.lit(99))).alias("q"), F.lit(None).cast("double").alias("value")
+    )
+    return hits.unionByName(nulls)
+
+
 def lineitem_labeled_points(spark: SparkSession, location: Location) -> DataFrame:
     """(l_orderkey, l_linenumber, label, features): extended price as label; quantity, discount and tax as features."""
     li = read_table(spark, location, "lineitem")
@@ -196,5 +246,6 @@ JOBS = [
     "keyed_train_test_split",
     "class_balance",
     "feature_quantile_bins",
+    "feature_quantile_bins_exact",
     "lineitem_labeled_points",
 ]

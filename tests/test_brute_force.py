@@ -186,3 +186,27 @@ def test_standardized_svm_auc_matches_brute_force(spark, sf001):
     got = svm.standardized_svm_auc(spark, sf001).first()
     assert (got["n_train"], got["n_test"]) == (len(train), len(test))
     assert math.isclose(got["auc"], want, rel_tol=1e-9)
+
+
+def test_exact_feature_quantiles_match_sorting(spark, sf001):
+    from featureworks.plans import examples
+
+    by_ds: dict[str, dict[int, np.ndarray]] = {}
+    seen: set[int] = set()
+    for r in _rows("SELECT example_id, dataset, size, indices, feature_values FROM examples", sf001):
+        if r["example_id"] in seen:
+            continue
+        seen.add(r["example_id"])
+        by_ds.setdefault(r["dataset"], {})[r["example_id"]] = _dense(r)
+    want = {}
+    for ds, rows in by_ds.items():
+        x = np.array(list(rows.values()))
+        for j in range(x.shape[1]):
+            col = np.sort(x[:, j][~np.isnan(x[:, j])])
+            m = len(col)
+            for q in range(1, 100):
+                want[(ds, j, q)] = None if m == 0 else float(col[math.ceil(q * m / 100) - 1])
+    got = {(r["dataset"], r["feature"], r["q"]): r["value"] for r in examples.feature_quantile_bins_exact(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, bad[:5]
