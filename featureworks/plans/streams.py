@@ -12,6 +12,7 @@ from featureworks.plans.svm import _num_features, example_split
 from featureworks.session import work_dir
 from featureworks.sources.tables import Location
 from featureworks.streaming.jobs import (
+    current_lines_stream,
     document_frequency_stream,
     ingest_libsvm_stream,
     line_match_counts_stream,
@@ -44,6 +45,11 @@ def stream_ingest_libsvm_restart(spark: SparkSession, location: Location, output
     return ingest_libsvm_stream(spark, location, output or work_dir(spark, "stream_ingest_libsvm"))
 
 
+def stream_upsert_current_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """(file_path, line_no, line_id, text, file_modified_at): the current-lines merge kept as corpus lines stream in."""
+    return current_lines_stream(spark, location, work_dir(spark, "stream_upsert_current_lines"))
+
+
 def stream_svm_scoring(spark: SparkSession, location: Location, dataset: str = "spam_terms") -> DataFrame:
     """(example_id, label, score, prediction): examples scored by fixed SVM weights as they stream in.
 
@@ -56,6 +62,7 @@ def stream_svm_scoring(spark: SparkSession, location: Location, dataset: str = "
 
 
 JOBS = [
+    "stream_upsert_current_lines",
     "stream_line_match_counts",
     "stream_document_frequency",
     "stream_model_metrics",

@@ -154,6 +154,37 @@ def ingest_libsvm_stream(spark: SparkSession, location: Location, out: str, max_
     return read_batches(spark, examples, LIBSVM_COLUMNS)
 
 
+def current_lines_stream(spark: SparkSession, location: Location, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the current version of every (file_path, line_no) as corpus lines stream in; returns that table.
+
+    A streaming aggregate holds each key's winner in the state store -- the
+    max of (file_modified_at, ingested_at, line_id, text), a total order, so
+    arrival order and repeated deliveries do not matter and a late row never
+    displaces a newer version.  In update mode each batch emits the winners of
+    the keys it touched; they are written to ``updates/batch=<id>`` with
+    overwrite, so a replayed batch replaces its own output.  Only touched keys
+    are written per batch, and the current table is the max over all update
+    rows per key.
+    """
+    from featureworks.plans.corpus import merge_current_lines
+
+    src = stream_table(spark, location, "corpus_lines", max_files_per_trigger)
+    winners = src.groupBy("file_path", "line_no").agg(
+        F.max(F.struct("file_modified_at", "ingested_at", "line_id", "text")).alias("v")
+    )
+    updates = f"{out}/updates"
+    cols = ["file_path", "line_no", "line_id", "text", "file_modified_at", "ingested_at"]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select("file_path", "line_no", "v.line_id", "v.text", "v.file_modified_at", "v.ingested_at").write.mode(
+            "overwrite"
+        ).parquet(f"{updates}/batch={batch_id}")
+
+    run(winners.writeStream.outputMode("update").foreachBatch(publish), f"{out}/checkpoint")
+    history = spark.read.parquet(updates).select(*cols)
+    return merge_current_lines(history.limit(0), history).select("file_path", "line_no", "line_id", "text", "file_modified_at")
+
+
 def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """All ``batch=<id>`` folders of a stream-written table, without the batch column."""
     return spark.read.parquet(folder).select(*columns)

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.plans import corpus, ingest, scores
-from featureworks.streaming.jobs import document_frequency_stream, ingest_libsvm_stream, line_match_counts_stream, model_metrics_stream
+from featureworks.streaming.jobs import (
+    current_lines_stream,
+    document_frequency_stream,
+    ingest_libsvm_stream,
+    line_match_counts_stream,
+    model_metrics_stream,
+)
 
 
 def _split_table(spark, src_folder, name, parts, dest, redeliver=True):
@@ -109,3 +115,21 @@ def test_stream_ingest_survives_restart(spark, sf001, split_tables):
     bad = spark.read.parquet(f"{out}/quarantine").select("record_id")
     assert bad.count() == bad.distinct().count()
     assert bad.count() == ingest.parsed_libsvm(spark, sf001).filter(F.col("reason").isNotNull()).count()
+
+
+def test_stream_current_lines_equal_batch_in_any_order(spark, sf001, split_tables):
+    want = corpus.upsert_current_lines(spark, sf001)
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    flat = _flat(spark, split_tables, "corpus_lines", dest)
+    got = current_lines_stream(spark, dict(split_tables, corpus_lines=flat), f"{dest}/out", max_files_per_trigger=1)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    # The same files arriving newest-part first give the same table.
+    backwards = f"{dest}/backwards"
+    os.makedirs(backwards)
+    names = sorted(f for f in os.listdir(flat) if f.endswith(".parquet"))
+    for i, f in enumerate(reversed(names)):
+        os.link(f"{flat}/{f}", f"{backwards}/{i:03d}.parquet")
+    again = current_lines_stream(spark, dict(split_tables, corpus_lines=backwards), f"{dest}/out2", max_files_per_trigger=1)
+    assert again.count() == want.count()
+    assert again.exceptAll(want).count() == 0
