@@ -210,3 +210,27 @@ def test_exact_feature_quantiles_match_sorting(spark, sf001):
     assert got.keys() == want.keys()
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, bad[:5]
+
+
+def test_synonyms_are_the_brute_force_nearest_words(spark, sf001):
+    from featureworks.plans import word_vectors
+
+    vectors = {r["word"]: np.array(r["vector"]) for r in word_vectors.word2vec_vectors(spark, sf001).collect()}
+    got = [(r["word"], r["similarity"]) for r in word_vectors.word2vec_synonyms(spark, sf001).collect()]
+    # The job's default query is the corpus's most frequent word.
+    query = _top_word(spark, sf001)
+    assert query in vectors and query not in {w for w, _ in got}
+    q = vectors[query]
+    sims = sorted(
+        ((w, float(v @ q / (np.linalg.norm(v) * np.linalg.norm(q)))) for w, v in vectors.items() if w != query),
+        key=lambda t: (-t[1], t[0]),
+    )[:40]
+    assert [w for w, _ in got] == [w for w, _ in sims]
+    for (_, a), (_, b) in zip(got, sims):
+        assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def _top_word(spark, folder) -> str:
+    from featureworks.plans.corpus import top_tokens
+
+    return top_tokens(spark, folder, 1).first()["token"]
