@@ -64,7 +64,8 @@ def local_session(app_name: str = "featureworks", cores: str = "*", shuffle_part
     On a cluster, use the session the launcher provides instead; the settings
     below are the ones this library relies on there too (AQE with skew-join
     splitting and partition coalescing, UTC timestamps, RocksDB state for
-    the streaming jobs).
+    the streaming jobs, and removal of checkpoint files once the checkpointed
+    DataFrame is no longer referenced).
     """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -78,6 +79,7 @@ def local_session(app_name: str = "featureworks", cores: str = "*", shuffle_part
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
