@@ -83,6 +83,29 @@ def test_least_squares_gradient_steps(spark):
     assert np.allclose(least_squares_exact(st), [1.0, 2.0])
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_least_squares_stats_both_paths(spark, packed):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(i % 2, float(rnd.uniform(-2, 2)), [float(rnd.uniform(-1, 1)) for _ in range(rnd.choice([2, 3]))]) for i in range(40)]
+    rows.append((0, None, [1.0, 1.0, 1.0]))
+    df = spark.createDataFrame(rows, "g int, label double, features array<double>")
+    for by in (None, "g"):
+        got = least_squares_stats(df, 3, by=by, packed=packed)
+        for key in ({None} if by is None else {0, 1}):
+            sel = [r for r in rows if r[1] is not None and (by is None or r[0] == key)]
+            x = np.array([f + [0.0] * (3 - len(f)) for _, _, f in sel])
+            y = np.array([r[1] for r in sel])
+            st = got[key]
+            assert st.n == len(sel)
+            assert np.allclose(st.gram, x.T @ x, rtol=1e-12, atol=1e-12)
+            assert np.allclose(st.xty, x.T @ y, rtol=1e-12, atol=1e-12)
+            assert math.isclose(st.yty, float(y @ y), rel_tol=1e-12)
+    empty = least_squares_stats(df.limit(0), 3, packed=packed)[None]
+    assert empty.n == 0 and not empty.gram.any()
+
+
 def test_normal_equation_not_unique(spark):
     df = spark.createDataFrame([(1.0, [1.0, 2.0]), (2.0, [2.0, 4.0])], "label double, features array<double>")
     assert least_squares_exact(least_squares_stats(df, 2)[None]) is None
