@@ -92,9 +92,11 @@ def document_frequency_stream(
     aggregate (at most num_features + 1 groups) carries both df and m.
     """
     src = stream_table(spark, location, "corpus_lines", max_files_per_trigger)
-    docs = src.filter(F.col("text").isNotNull()).select("line_id", "text").dropDuplicates(["line_id"])
+    # Each row becomes its distinct bucket ids before the de-duplication
+    # shuffle, so that shuffle carries small integer arrays, not the text.
     buckets = F.array_distinct(F.transform(tokenize(as_document(F.col("text"))), lambda t: hash_bucket(t, num_features)))
-    marked = docs.select(F.explode(F.array_union(F.array(F.lit(-1)), buckets)).alias("bucket"))
+    docs = src.filter(F.col("text").isNotNull()).select("line_id", buckets.alias("buckets")).dropDuplicates(["line_id"])
+    marked = docs.select(F.explode(F.array_union(F.array(F.lit(-1)), F.col("buckets"))).alias("bucket"))
     counts = marked.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     table = f"{out}/document_frequency"
 
