@@ -201,10 +201,14 @@ def svm_scoring_stream(
     the file sink commits each batch exactly once.
     """
     src = stream_table(spark, location, "examples", max_files_per_trigger)
-    rows = src.filter((F.col("dataset") == dataset) & ~has_nan("feature_values")).dropDuplicates(["example_id"])
     score = sparse_prediction(list(weights))
-    scored = rows.select("example_id", "label", score.alias("score")).withColumn(
-        "prediction", F.when(F.col("score") > 0, 1.0).otherwise(0.0)
+    # Rows are scored before the de-duplication shuffle, so it carries
+    # (example_id, label, score) instead of the vectors; copies score alike.
+    rows = src.filter((F.col("dataset") == dataset) & ~has_nan("feature_values"))
+    scored = (
+        rows.select("example_id", "label", score.alias("score"))
+        .dropDuplicates(["example_id"])
+        .withColumn("prediction", F.when(F.col("score") > 0, 1.0).otherwise(0.0))
     )
     table = f"{out}/scores"
     run(scored.writeStream.format("parquet").option("path", table).outputMode("append"), f"{out}/checkpoint")

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.plans import corpus, ingest, scores
+from featureworks.functions.vectors import has_nan
+from featureworks.operators.linear import sparse_prediction
 from featureworks.streaming.jobs import (
     current_lines_stream,
     document_frequency_stream,
     ingest_libsvm_stream,
     line_match_counts_stream,
     model_metrics_stream,
+    svm_scoring_stream,
 )
 
 
@@ -36,7 +39,7 @@ def _split_table(spark, src_folder, name, parts, dest, redeliver=True):
 def split_tables(spark, sf001):
     dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     tables = {name: f"{sf001}/{name}.parquet" for name in ("datasets",)}
-    for name in ("corpus_lines", "scores"):
+    for name in ("corpus_lines", "scores", "examples"):
         tables[name] = _split_table(spark, sf001, name, 3, dest)
     # LIBSVM record ids are unique in the source, so no row is delivered twice.
     tables["libsvm_lines"] = _split_table(spark, sf001, "libsvm_lines", 3, dest, redeliver=False)
@@ -133,3 +136,22 @@ def test_stream_current_lines_equal_batch_in_any_order(spark, sf001, split_table
     again = current_lines_stream(spark, dict(split_tables, corpus_lines=backwards), f"{dest}/out2", max_files_per_trigger=1)
     assert again.count() == want.count()
     assert again.exceptAll(want).count() == 0
+
+
+def test_stream_scoring_equals_batch_scoring(spark, sf001, split_tables):
+    import random
+
+    rnd = random.Random(7)
+    weights = [rnd.uniform(-1, 1) for _ in range(3000)]
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loc = dict(split_tables, examples=_flat(spark, split_tables, "examples", dest))
+    got = svm_scoring_stream(spark, loc, f"{dest}/out", weights, "spam_terms", max_files_per_trigger=1)
+    ex = spark.read.parquet(f"{sf001}/examples.parquet")
+    rows = ex.filter((F.col("dataset") == "spam_terms") & ~has_nan("feature_values")).dropDuplicates(["example_id"])
+    want = rows.select("example_id", "label", sparse_prediction(weights).alias("score"))
+    assert got.select("example_id").distinct().count() == got.count() == want.count()
+    pairs = got.join(want.withColumnRenamed("score", "want").withColumnRenamed("label", "want_label"), "example_id").collect()
+    assert len(pairs) == want.count()
+    for r in pairs:
+        assert abs(r["score"] - r["want"]) <= 1e-9 * max(1.0, abs(r["want"]))
+        assert r["prediction"] == (1.0 if r["score"] > 0 else 0.0)
