@@ -106,16 +106,6 @@ def _postings(counts: np.ndarray, similarity: float):
 def _meet(similarity: float):
     """Over rows sorted by route and key: occurrences as they are, and pairs of lines (key, x: other key, y: -1) that may be similar."""
 
-    def pairs_of(keys: np.ndarray, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        keys, at = np.unique(keys, return_index=True)
-        size, place = x[at] >> 32, x[at] & 0xFFFFFFFF
-        for i in range(len(keys) - 1):
-            a, b = size[i], size[i + 1 :]
-            most = np.minimum(a - place[i], b - place[i + 1 :]) + np.minimum(place[i], place[i + 1 :])
-            near = (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (most >= similarity / (1 + similarity) * (a + b) - 1e-9)
-            if near.any():
-                yield np.full(near.sum(), keys[i]), keys[i + 1 :][near]
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 3
         for last, batch in _with_last(batches):
@@ -125,12 +115,23 @@ def _meet(similarity: float):
             route, key, x = (np.concatenate([h, c[~seen]]) for h, c in zip(held, (route, key, x)))
             cut = len(route) if last or not len(route) else int(np.searchsorted(route, route[-1]))
             held = [c[cut:] for c in (route, key, x)]  # a token's rows may go on in the next batch
-            start = np.flatnonzero(np.concatenate([[True], route[1:cut] != route[: cut - 1]])) if cut else np.zeros(0, np.int64)
-            ends = np.append(start[1:], cut)
-            several = ends - start > 1
-            for a, b in zip(start[several].tolist(), ends[several].tolist()):
-                for left, right in pairs_of(key[a:b], x[a:b]):
-                    yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right), pa.array(np.full(len(left), -1))], names=["key", "x", "y"])
+            new = np.ones(cut, dtype=bool)
+            new[1:] = (route[1:cut] != route[: max(cut - 1, 0)]) | (key[1:cut] != key[: max(cut - 1, 0)])
+            route, key, size, place = route[:cut][new], key[:cut][new], x[:cut][new] >> 32, x[:cut][new] & 0xFFFFFFFF
+            at, step = np.arange(len(route)), 0
+            while True:  # each line with the next one under its token, then with the one after that, and so on
+                step += 1
+                at = at[at + step < len(route)]
+                at = at[route[at] == route[at + step]]
+                if not len(at):
+                    break
+                a, b, i, j = size[at], size[at + step], place[at], place[at + step]
+                most = np.minimum(i, j) + np.minimum(a - i, b - j)  # tokens they can share
+                near = (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (most >= similarity / (1 + similarity) * (a + b) - 1e-9)
+                found = at[near]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[found]), pa.array(key[found + step]), pa.array(np.full(len(found), -1))], names=["key", "x", "y"]
+                )
 
     return scan
 
@@ -148,26 +149,30 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Rec
 
 def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines (a, b) whose whole token sets are similar, read from the documents where each line occurs first."""
-    keys = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key").select("key", "doc_id"))
-    texts = documents.join(broadcast_if_small(keys.select("doc_id").distinct()), "doc_id", "left_semi")
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key")
+    keys = materialize(keys.groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+    texts = documents.join(broadcast_if_small(keys), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch.column(1)):
+            for row, end, data, offsets in text_chunks(batch.column(1)):
+                wanted = batch.column(2).slice(row, end - row).flatten().to_numpy()
                 tokens, of, _, _ = _line_tokens(data, offsets)
-                tokens, _, first, sizes, keys = _sets(tokens, of)
-                own = [tokens[a : a + n].tobytes() for a, n in zip(first.tolist(), sizes.tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own, pa.binary())], names=["key", "tokens"])
+                tokens, _, starts, sizes, found = _sets(tokens, of)
+                own = np.flatnonzero(np.isin(found.view(np.int64), wanted))
+                short = (tokens >> np.uint64(32)).astype("<u4")
+                out = [np.unique(short[a : a + n]).tobytes() for a, n in zip(starts[own].tolist(), sizes[own].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(found[own].view(np.int64)), pa.array(out, pa.binary())], names=["key", "tokens"])
 
-    found = texts.mapInArrow(sets, "key long, tokens binary").join(broadcast_if_small(keys.select("key")), "key", "left_semi")
-    found = materialize(found.groupBy("key").agg(F.first("tokens").alias("tokens")))
+    found = texts.select("doc_id", "text", "keys").mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"])
+    found = materialize(found)
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left.to_pylist(), right.to_pylist()):
-            common = len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-            out.append(common >= similarity * ((len(a) + len(b)) // 8 - common) - 1e-9)
+            common = len(np.intersect1d(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), assume_unique=True))
+            out.append(common >= similarity * ((len(a) + len(b)) // 4 - common) - 1e-9)
         return pa.array(out, pa.bool_())
 
     left = pairs.join(found.select(F.col("key").alias("a"), F.col("tokens").alias("left")), "a")
