@@ -32,7 +32,10 @@ RECALL = 0.999
 SIGNATURE = 64  # sampled tokens a set
 DEPTH = 3  # splits before what is left of a bucket is compared in blocks
 BUCKET = 64  # sets compared directly
+BLOCK = 2_048  # sets compared in one piece where a bucket can't be split further
 SLACK = 0.2  # four standard errors of a signature's similarity at the threshold
+CERTAIN = 0.9  # agreement of signatures from which two sets are taken to be alike when choosing whom to check
+PARTNERS = 1  # members of a group of certainly alike sets that a set is checked against at first
 
 _A = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _B = mix(np.arange(1001, SIGNATURE + 1001, dtype=np.uint64))
@@ -111,17 +114,33 @@ def _children(similarity: float, roots: int):
     return split
 
 
-def _compare(least: float):
-    """Pairs of sets in each bucket whose signatures agree on at least ``least`` of their tokens.  Rows come sorted by bucket."""
+def _compare(least: float, rest: bool):
+    """Pairs of sets in each bucket whose signatures agree on at least ``least`` of their tokens.  Rows come sorted by bucket.
+
+    Many near copies of one text would give a pair for every two of them.  So
+    sets that are certainly alike form groups, and a set is paired only with
+    the PARTNERS most similar members of each group.  With ``rest``, given the
+    classes found from those pairs, all pairs between different classes follow.
+    """
 
     def pairs_of(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        ids, block, same = (np.array([r[i] for r in rows]) for i in (0, 1, 2))
+        ids, block, same, classes = (np.array([r[i] for r in rows]) for i in (0, 1, 2, 4))
         signs = np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4").reshape(len(rows), SIGNATURE)
-        found = []
-        for i in range(len(rows) - 1):
-            near = (signs[i + 1 :] == signs[i]).mean(axis=1) >= least
-            near &= (block[i + 1 :] != block[i]) | same[i]  # within a block only where blocks meet themselves
-            found.append((np.full(near.sum(), ids[i]), ids[i + 1 :][near]))
+        groups, found = np.arange(len(rows)), []
+        for i in range(1, len(rows)):
+            alike = (signs[:i] == signs[i]).mean(axis=1)
+            alike[(block[:i] == block[i]) & ~same[i]] = 0  # within a block only where blocks meet themselves
+            near = np.flatnonzero((alike >= least) & (classes[:i] != classes[i] if rest else True))
+            if not rest and len(near) > PARTNERS:
+                near = near[np.lexsort((-alike[near], groups[near]))]
+                new = np.flatnonzero(np.concatenate([[True], groups[near][1:] != groups[near][:-1]]))
+                near = near[np.arange(len(near)) - np.repeat(new, np.diff(np.append(new, len(near)))) < PARTNERS]
+            found.append((np.full(len(near), ids[i]), ids[near]))
+            certain = np.unique(groups[:i][alike >= CERTAIN])
+            if len(certain) and not rest:
+                groups[i] = certain[0]
+                if len(certain) > 1:
+                    groups[np.isin(groups, certain)] = certain[0]
         a, b = (np.concatenate(x) for x in zip(*found))
         return np.minimum(a, b), np.maximum(a, b)
 
@@ -143,35 +162,41 @@ def _compare(least: float):
     return compare
 
 
-def candidate_pairs(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Pairs (a < b) of ``sets`` (id, signature) that met in a bucket and have similar signatures."""
-    least, parts = similarity - SLACK, []
+def buckets(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Split ``sets`` (id, signature) until buckets are small: bucket, n (its size), id, block, same, signature."""
+    parts = None
     nodes = sets.select(F.lit(0).cast("long").alias("bucket"), "id", "signature")
     roots = runs_needed(similarity, recall)
     for depth in range(1, DEPTH + 1):
-        rows = materialize(nodes.mapInArrow(_children(similarity, roots if depth == 1 else 0), "bucket long, id long"))
+        rows = materialize(nodes.select("bucket", "id", "signature").mapInArrow(_children(similarity, roots if depth == 1 else 0), "bucket long, id long"))
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
         members = materialize(rows.join(sizes, "bucket")).join(sets, "id")
         small = members.where(F.col("n") <= BUCKET)
-        parts.append(small.select("bucket", "id", F.lit(0).alias("block"), F.lit(True).alias("same"), "signature"))
-        nodes = members.where(F.col("n") > BUCKET).select("bucket", "id", "signature", "n")
-        if depth < DEPTH:
-            nodes = nodes.drop("n")
-            if nodes.isEmpty():
-                break
-    else:
-        # Sets that stay together are alike or share a frequent passage.  Cut such a bucket into blocks and let every two meet.
-        blocks = F.ceil(F.col("n") / BUCKET).cast("int")
-        dealt = nodes.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-        parts.append(dealt.select(cell.alias("bucket"), "id", "block", (F.col("block") == F.col("other")).alias("same"), "signature"))
-    found = None
-    for part in parts:
-        by_bucket = part.repartition("bucket").sortWithinPartitions("bucket")
-        pairs = by_bucket.mapInArrow(_compare(least), "a long, b long")
-        found = pairs if found is None else found.union(pairs)
-    return found.distinct()
+        small = small.select("bucket", "n", "id", F.lit(0).alias("block"), F.lit(True).alias("same"), "signature")
+        parts = small if parts is None else parts.union(small)
+        nodes = members.where(F.col("n") > BUCKET)
+        if nodes.isEmpty():
+            return materialize(parts)
+    # Sets that stay together are alike or share a frequent passage.  Cut such a bucket into blocks and let every two meet.
+    dealt = nodes.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    return materialize(parts.union(dealt.select(cell, "n", "id", "block", F.col("block") == F.col("other"), "signature")))
+
+
+def similar_pairs(members: DataFrame, least: float, classes: DataFrame | None = None) -> DataFrame:
+    """Pairs (a < b) with similar signatures within the buckets of ``members``.
+
+    Given ``classes`` (node, component), these are all pairs between different classes.
+    """
+    rest = classes is not None
+    if rest:
+        members = members.where(F.col("n") > PARTNERS + 1).join(classes.withColumnRenamed("node", "id"), "id", "left")
+    own = F.coalesce("component", "id") if rest else F.lit(0).cast("long")
+    rows = members.select("bucket", "id", "block", "same", "signature", own.alias("class"))
+    by_bucket = rows.repartition("bucket").sortWithinPartitions("bucket", "id")
+    return by_bucket.mapInArrow(_compare(least, rest), "a long, b long").distinct()
 
 
 def _exact(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
@@ -210,7 +235,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
 
     Returns one row per document: doc_id, class_id (the smallest doc_id it is
     linked to, directly or through others) and n_links (how many other texts it
-    is directly linked to).  Texts with the same words are copies: they share
+    was found similar to).  In a large group of near copies, each text is checked
+    against a few others only, enough to hold the group together, so n_links is
+    then a lower bound; no class is split by that.  Texts with the same words are copies: they share
     their links and class.  Texts without words (also null ones) are copies of
     each other.  Rows with a null doc_id are left out; repeated rows stay.
     """
@@ -219,7 +246,13 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     classes = materialize(classes)
     sets = signed.where(F.col("signature").isNotNull()).join(classes, (signed["text_key"] == classes["text_key"]) & (F.col("doc_id") == F.col("id")))
     sets = materialize(sets.select("id", "signature").dropDuplicates(["id"]))
-    links = materialize(_exact(materialize(candidate_pairs(sets, similarity, recall)), documents, similarity))
+    members, least = buckets(sets, similarity, recall), similarity - SLACK
+    checked = materialize(similar_pairs(members, least))
+    links = materialize(_exact(checked, documents, similarity))
+    # What was passed over matters only between texts that are still in different classes.
+    others = materialize(similar_pairs(members, least, connected_components(links)).join(checked, ["a", "b"], "left_anti"))
+    if not others.isEmpty():
+        links = materialize(links.union(_exact(others, documents, similarity)))
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     groups = connected_components(links).withColumnRenamed("node", "id")
     labelled = classes.join(groups, "id", "left").join(degree, "id", "left")

@@ -26,6 +26,8 @@ from featureworks.session import materialize
 NGRAM = 5  # words in a token; shorter lines are too short to tell a copy from chance
 SIMILARITY = 0.8
 COUNTERS = 1 << 16  # hashed token counts
+DOCUMENTS_BROADCAST = 300_000  # documents whose line numbers may be broadcast (about 30 MB); more are joined with a shuffle
+_LINES = 1 << 20
 
 
 def _line_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -41,21 +43,29 @@ def _line_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return grams[inside], of[: len(grams)][inside], rows[new], line[new] - breaks[offsets[rows[new]]]
 
 
-def _sets(tokens: np.ndarray, lines: np.ndarray, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct tokens ordered by line, rank and value; the lines that have any, where each starts, its size and its set's hash."""
-    order = np.lexsort((tokens, lines) if rank is None else (tokens, rank, lines))
-    tokens, lines = tokens[order], lines[order]
-    new = np.ones(len(tokens), dtype=bool)
-    new[1:] = (tokens[1:] != tokens[:-1]) | (lines[1:] != lines[:-1])
-    tokens, lines = tokens[new], lines[new]
-    own, first = np.unique(lines, return_index=True)
+def _sets(tokens: np.ndarray, lines: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens by line, rare ones first; the lines that have any, where each starts, its size and its set's hash.
+
+    ``rarity`` gives each counter's place from rare to frequent.  It takes the
+    counter's bits in the token, so that sorting tokens sorts by rarity, and the
+    line is put in front; 44 bits of the token are kept.
+    """
+    if len(lines) and lines[-1] - lines[0] >= _LINES:  # a very long text: in parts
+        cut = int(np.searchsorted(lines, lines[0] + _LINES))
+        one, two = _sets(tokens[:cut], lines[:cut], rarity), _sets(tokens[cut:], lines[cut:], rarity)
+        return tuple(np.concatenate([x, y + len(one[0]) if i == 2 else y]) for i, (x, y) in enumerate(zip(one, two)))
+    base = lines[0] if len(lines) else 0
+    placed = (rarity[(tokens >> np.uint64(48)).astype(np.int64)] << np.uint64(28)) | ((tokens >> np.uint64(20)) & np.uint64((1 << 28) - 1))
+    both = np.unique(((lines - base).astype(np.uint64) << np.uint64(44)) | placed)
+    tokens, lines = both & np.uint64((1 << 44) - 1), (both >> np.uint64(44)).astype(np.int64) + base
+    first = np.flatnonzero(np.concatenate([[True], lines[1:] != lines[:-1]])) if len(lines) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(first, len(lines)))
     keys = np.add.reduceat(mix(tokens), first) if len(first) else np.zeros(0, np.uint64)
-    return tokens, own, first, sizes, mix(keys)
+    return tokens, lines[first], first, sizes, mix(keys)
 
 
-def token_counts(documents: DataFrame) -> np.ndarray:
-    """How often tokens occur in the corpus, by hash: a table of COUNTERS numbers."""
+def token_rarity(documents: DataFrame) -> np.ndarray:
+    """Place of each hashed token counter, from the rarest to the most frequent over the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -69,11 +79,11 @@ def token_counts(documents: DataFrame) -> np.ndarray:
     out = np.zeros(COUNTERS, dtype=np.int64)
     for row in rows.collect():  # at most COUNTERS rows
         out[row["counter"]] = row["n"]
-    return out
+    return np.argsort(np.argsort(out, kind="stable"), kind="stable").astype(np.uint64)
 
 
-def _postings(counts: np.ndarray, similarity: float):
-    """Rows (route, key, x, y): for each line its occurrence (x: document, y: line) and its prefix (x: size and position, y: -1).
+def _postings(rarity: np.ndarray, similarity: float):
+    """Rows (token, key, x, y): for each line its occurrence (x: document, y: line) and its prefix (x: size and position, y: -1).
 
     Of lines repeated within a chunk of text only the first sends its prefix,
     so a frequent line does not crowd one task.
@@ -84,27 +94,26 @@ def _postings(counts: np.ndarray, similarity: float):
             ids = batch.column(0).to_numpy()
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 tokens, of, rows, numbers = _line_tokens(data, offsets)
-                tokens, own, first, sizes, keys = _sets(tokens, of, counts[(tokens >> np.uint64(48)).astype(np.int64)])
+                tokens, own, first, sizes, keys = _sets(tokens, of, rarity)
                 docs, lines = ids[row + rows[own]], numbers[own]
-                spread = mix(keys + mix(docs.view(np.uint64) + lines.astype(np.uint64)))
                 _, leads = np.unique(keys, return_index=True)
                 prefix = sizes[leads] - np.ceil(similarity * sizes[leads] - 1e-9).astype(np.int64) + 1
                 edges = np.cumsum(prefix) - prefix
                 place = np.arange(prefix.sum()) - np.repeat(edges, prefix)
                 sent = tokens[np.repeat(first[leads], prefix) + place]
                 columns = (
-                    np.concatenate([spread, sent]).view(np.int64),
+                    np.concatenate([np.zeros(len(own), np.uint64), sent]).view(np.int64),
                     np.concatenate([keys, np.repeat(keys[leads], prefix)]).view(np.int64),
                     np.concatenate([docs, (np.repeat(sizes[leads], prefix) << 32) + place]),
                     np.concatenate([lines, np.full(len(sent), -1)]),
                 )
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["route", "key", "x", "y"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "key", "x", "y"])
 
     return emit
 
 
 def _meet(similarity: float):
-    """Over rows sorted by route and key: occurrences as they are, and pairs of lines (key, x: other key, y: -1) that may be similar."""
+    """Over rows sorted by token and key: occurrences as they are, and pairs of lines (key, x: other key, y: -1) that may be similar."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)] * 3
@@ -147,32 +156,32 @@ def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Rec
         yield True, before
 
 
-def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """Pairs of lines (a, b) whose whole token sets are similar, read from the documents where each line occurs first."""
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key")
-    keys = materialize(keys.groupBy("doc_id").agg(F.collect_list("key").alias("keys")))
+    keys = materialize(keys.groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
     texts = documents.join(broadcast_if_small(keys), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_chunks(batch.column(1)):
-                wanted = batch.column(2).slice(row, end - row).flatten().to_numpy()
-                tokens, of, _, _ = _line_tokens(data, offsets)
-                tokens, _, starts, sizes, found = _sets(tokens, of)
-                own = np.flatnonzero(np.isin(found.view(np.int64), wanted))
-                short = (tokens >> np.uint64(32)).astype("<u4")
-                out = [np.unique(short[a : a + n]).tobytes() for a, n in zip(starts[own].tolist(), sizes[own].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(found[own].view(np.int64)), pa.array(out, pa.binary())], names=["key", "tokens"])
-
-    found = texts.select("doc_id", "text", "keys").mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"])
+                tokens, of, rows, numbers = _line_tokens(data, offsets)
+                asked = batch.column(2).slice(row, end - row)
+                asked_rows = np.repeat(np.arange(end - row), asked.value_lengths().to_numpy())
+                wanted = np.isin((rows << 32) + numbers, (asked_rows << 32) + asked.flatten().to_numpy())[of]
+                tokens, _, starts, sizes, found = _sets(tokens[wanted], of[wanted], rarity)
+                out = [tokens[a : a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(out, pa.binary())], names=["key", "tokens"])
+
+    found = texts.select("doc_id", "text", "lines").mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"])
     found = materialize(found)
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left.to_pylist(), right.to_pylist()):
-            common = len(np.intersect1d(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), assume_unique=True))
-            out.append(common >= similarity * ((len(a) + len(b)) // 4 - common) - 1e-9)
+            common = len(np.intersect1d(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), assume_unique=True))
+            out.append(common >= similarity * ((len(a) + len(b)) // 8 - common) - 1e-9)
         return pa.array(out, pa.bool_())
 
     left = pairs.join(found.select(F.col("key").alias("a"), F.col("tokens").alias("left")), "a")
@@ -186,12 +195,14 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     Returns doc_id and lines, the numbers (from 0) of its repeated lines.
     """
     documents = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = documents.mapInArrow(_postings(token_counts(documents), similarity), "route long, key long, x long, y long")
-    met = materialize(rows.repartition("route").sortWithinPartitions("route", "key").mapInArrow(_meet(similarity), "key long, x long, y long"))
+    rarity = token_rarity(documents)
+    rows = documents.mapInArrow(_postings(rarity, similarity), "token long, key long, x long, y long")
+    dealt = rows.repartition(F.when(F.col("y") < 0, F.col("token")).otherwise(F.col("x"))).sortWithinPartitions("token", "key")
+    met = materialize(dealt.mapInArrow(_meet(similarity), "key long, x long, y long"))
     places = met.where("y >= 0").select("key", F.col("x").alias("doc_id"), F.col("y").alias("line"))
     first = materialize(places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at")).select("key", "at.*"))
     pairs = materialize(met.where("y < 0").select(F.col("key").alias("a"), F.col("x").alias("b")).distinct())
-    similar = _verified(pairs, first, documents, similarity)
+    similar = _verified(pairs, first, documents, rarity, similarity)
     both = similar.union(similar.select("b", "a"))
     others = both.join(first.withColumnRenamed("key", "b"), "b").select(F.col("a").alias("key"), "doc_id", "line")
     earliest = materialize(first.union(others).groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("earliest")))
@@ -209,7 +220,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     numbers of repeated lines apply to each of them.  Other columns are kept.
     """
     repeated = materialize(repeated_lines(documents, similarity)).withColumnsRenamed({"doc_id": "_id", "lines": "_lines"})
-    joined = documents.drop("n_lines", "n_removed").join(broadcast_if_small(repeated), F.col("doc_id") == F.col("_id"), "left")
+    joined = documents.drop("n_lines", "n_removed").join(broadcast_if_small(repeated, DOCUMENTS_BROADCAST), F.col("doc_id") == F.col("_id"), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("_lines", i.cast("long")))
     return joined.withColumns(

@@ -50,7 +50,7 @@ def _fillings(counts: list[int], room: int, top: int) -> Iterator[tuple[int, ...
         yield ()
 
 
-def _lower_bound(counts: list[int], capacity: int) -> int:
+def lower_bound(counts: list[int], capacity: int) -> int:
     """Fewest sequences any packing needs, from the waste that long pieces force (Martello and Toth's L2)."""
     by_length = np.array(counts)
     number, tokens = np.cumsum(by_length), np.cumsum(by_length * np.arange(capacity + 1))
@@ -148,7 +148,7 @@ def fill_sequences(pieces: dict[int, int], capacity: int, nodes: int = 3_000, tr
         counts[length] = number
     total = sum(length * number for length, number in pieces.items())
     incumbent = _best_fit(counts, capacity)
-    most, aim, step = sum(times for times, _ in incumbent), _lower_bound(counts, capacity), 1
+    most, aim, step = sum(times for times, _ in incumbent), lower_bound(counts, capacity), 1
     while aim < most:
         found = _complete(counts, capacity, aim * capacity - total, nodes, tries)
         if found is not None:

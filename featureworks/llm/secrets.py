@@ -24,6 +24,7 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _FIRST = 48
 _CODES = "".join(chr(_FIRST + i) for i in range(len(ALPHABET)))
+BACKOFF = 5.0  # weight, in samples, of a character's overall frequency in each transition
 LEAST_RATIO = 10.0  # log-likelihood ratio from which a token counts as random
 
 _SPANS = "array<struct<start:int,end:int,text:string>>"
@@ -80,24 +81,29 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair: random strings against ordinary identifiers.
 
     ``samples`` has token and random (boolean).  Two first-order Markov models
-    with add-one smoothing give the ratio of P(second | first).  Without
+    give the ratio of P(second | first).  Without
     samples of both kinds all ratios are 0 and no token counts as random.
     """
     size = len(ALPHABET)
     distinct = samples.where(F.col("token").isNotNull() & F.col("random").isNotNull()).distinct()
     counted = distinct.select("random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("random", "pair").count()
-    counts = {kind: [1.0] * size * size for kind in (True, False)}
+    counts = {kind: [0.0] * size * size for kind in (True, False)}
     seen = set()
     for row in counted.collect():  # at most two rows a pair
         counts[row["random"]][row["pair"]] += row["count"]
         seen.add(row["random"])
     if len(seen) < 2:
         return [0.0] * size * size
-    totals = {kind: [sum(c[i * size : (i + 1) * size]) for i in range(size)] for kind, c in counts.items()}
-    return [
-        round(math.log(counts[True][p] / totals[True][p // size]) - math.log(counts[False][p] / totals[False][p // size]), 3)
-        for p in range(size * size)
-    ]
+
+    def model(pairs: list[float]) -> list[float]:
+        """P(second | first), drawn towards how frequent the second character is overall."""
+        after = [sum(pairs[second::size]) for second in range(size)]
+        overall = [(n + 0.5) / (sum(after) + 0.5 * size) for n in after]
+        before = [sum(pairs[i * size : (i + 1) * size]) for i in range(size)]
+        return [(n + BACKOFF * overall[p % size]) / (before[p // size] + BACKOFF) for p, n in enumerate(pairs)]
+
+    strange, plain = model(counts[True]), model(counts[False])
+    return [round(math.log(a / b), 3) for a, b in zip(strange, plain)]
 
 
 def find_secrets(documents: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.words import mix, text_chunks, windows, words
+from featureworks.llm.words import text_chunks, windows, words
 
 ANCHOR_WORDS = 5
 
@@ -63,37 +63,30 @@ def _first_of_each(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return keys, docs, np.repeat(docs[at], sizes), np.repeat(sizes > 1, sizes)
 
 
-def _rows(route: np.ndarray, keys: np.ndarray, docs: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(route.view(np.int64)), pa.array(keys.view(np.int64)), pa.array(docs), pa.array(known)],
-        names=["route", "key", "doc_id", "known"],
-    )
-
-
-_ROW = "route long, key long, doc_id long, known boolean"
+_ROW = "key long, doc_id long, known boolean"
 
 
 def _keyed(keys: np.ndarray, docs: np.ndarray, references: bool) -> pa.RecordBatch:
     """Rows for the shared index from one chunk of text.
 
-    A key's first document is sent under the key.  Later ones are known to
-    repeat an earlier document, so they travel as ``known`` rows, spread evenly.
-    With ``references``, so does a first document that has later ones.
+    A key's first document is looked up under the key.  Later ones are known to
+    repeat an earlier document, and are only passed on.  With ``references``, so
+    is a first document that has later ones.
     """
     keys, docs, first, shared = _first_of_each(keys, docs)
     lead = docs == first
     told = shared if references else ~lead
-    spread = mix(keys[told] ^ docs[told].view(np.uint64))
-    return _rows(
-        np.concatenate([keys[lead], spread]),
-        np.concatenate([keys[lead], keys[told]]),
-        np.concatenate([docs[lead], docs[told]]),
+    order = np.argsort(docs[told], kind="stable")
+    columns = (
+        np.concatenate([keys[lead], keys[told][order]]).view(np.int64),
+        np.concatenate([docs[lead], docs[told][order]]),
         np.concatenate([np.zeros(lead.sum(), dtype=bool), np.ones(told.sum(), dtype=bool)]),
     )
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "known"])
 
 
 def _repeats(references: bool):
-    """Over rows sorted by route, known, key and document: those whose key an earlier document holds.
+    """Over rows sorted by key and document: those whose key an earlier document holds.
 
     With ``references``, also the first document of each such key.
     """
@@ -101,8 +94,8 @@ def _repeats(references: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key_before, first_before, last_before = None, None, None
         for batch in batches:
-            known = batch.column(3).to_numpy(zero_copy_only=False)
-            keys, docs = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            known = batch.column(2).to_numpy(zero_copy_only=False)
+            keys, docs = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             out_keys, out_docs = [keys[known]], [docs[known]]
             keys, docs = keys[~known], docs[~known]
             if len(keys):
@@ -131,18 +124,23 @@ def _repeats(references: bool):
 
 def _looked_up(rows: DataFrame, references: bool) -> DataFrame:
     """doc_id and the keys it shares with an earlier (or, with ``references``, any other) document."""
-    by_block = rows.repartition("route").sortWithinPartitions("key", "doc_id")
+    by_block = rows.repartition(F.when(F.col("known"), F.col("doc_id")).otherwise(F.col("key"))).sortWithinPartitions("key", "doc_id")
     found = by_block.mapInArrow(_repeats(references), "doc_id long, key long")
     return found.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
+def _identified(documents: DataFrame) -> DataFrame:
+    """Rows that have a doc_id.  Both joins with the texts start from this same plan, so they share one shuffle."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
+
+
 def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     """For documents that repeat a passage of an earlier one: doc_id and the hashes of the repeated windows.
 
     A window is ``size`` consecutive words of one document; it repeats if it
     also starts in a document with a smaller doc_id.
     """
-    source = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    source = _identified(documents)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,5 +204,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = 13) -> DataFrame:
             )
 
     repeated = repeated_windows(documents, size)
-    marked = documents.select(F.col("doc_id").cast("long"), "text").join(repeated, "doc_id", "left")
-    return marked.select("doc_id", "text", "keys").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    marked = _identified(documents).join(repeated, "doc_id", "left").select("doc_id", "text", "keys")
+    others = documents.where(F.col("doc_id").isNull()).select(F.lit(None).cast("long").alias("doc_id"), "text")
+    marked = marked.union(others.withColumn("keys", F.lit(None).cast("array<long>")))
+    return marked.mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")

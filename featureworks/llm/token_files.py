@@ -56,7 +56,7 @@ def count_document_tokens(spark: SparkSession, folder: str, separator: int, dtyp
     dealt = blocks.repartition("path", "block")
     found = materialize(dealt.mapInArrow(search, "path string, block long, ends array<long>"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = found.select("path", "block", F.size("ends").alias("n"), F.element_at("ends", -1).alias("last")).select(
+    carried = found.select("path", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
         "path",
         "block",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
