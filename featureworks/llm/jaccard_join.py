@@ -33,9 +33,9 @@ SIGNATURE = 64  # sampled tokens a set
 DEPTH = 3  # splits before what is left of a bucket is compared in blocks
 BUCKET = 64  # sets compared directly
 BLOCK = 2_048  # sets compared in one piece where a bucket can't be split further
-SLACK = 0.2  # four standard errors of a signature's similarity at the threshold
+SLACK = 0.15  # three standard errors of a signature's similarity at the threshold
 CERTAIN = 0.9  # agreement of signatures from which two sets are taken to be alike when choosing whom to check
-PARTNERS = 1  # members of a group of certainly alike sets that a set is checked against at first
+PARTNERS = (1, 1, 4, None)  # members of a group that a set is checked against, in each round; None: all
 
 _A = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _B = mix(np.arange(1001, SIGNATURE + 1001, dtype=np.uint64))
@@ -114,13 +114,14 @@ def _children(similarity: float, roots: int):
     return split
 
 
-def _compare(least: float, rest: bool):
+def _compare(least: float, partners: int | None, rest: bool):
     """Pairs of sets in each bucket whose signatures agree on at least ``least`` of their tokens.  Rows come sorted by bucket.
 
     Many near copies of one text would give a pair for every two of them.  So
     sets that are certainly alike form groups, and a set is paired only with
-    the PARTNERS most similar members of each group.  With ``rest``, given the
-    classes found from those pairs, all pairs between different classes follow.
+    the ``partners`` most similar members of each group (None: all).  With
+    ``rest``, the groups are the classes found so far, and pairs within one are
+    left out.
     """
 
     def pairs_of(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,13 +132,15 @@ def _compare(least: float, rest: bool):
             alike = (signs[:i] == signs[i]).mean(axis=1)
             alike[(block[:i] == block[i]) & ~same[i]] = 0  # within a block only where blocks meet themselves
             near = np.flatnonzero((alike >= least) & (classes[:i] != classes[i] if rest else True))
-            if not rest and len(near) > PARTNERS:
-                near = near[np.lexsort((-alike[near], groups[near]))]
-                new = np.flatnonzero(np.concatenate([[True], groups[near][1:] != groups[near][:-1]]))
-                near = near[np.arange(len(near)) - np.repeat(new, np.diff(np.append(new, len(near)))) < PARTNERS]
+            if partners and len(near) > partners:
+                group = (classes if rest else groups)[near]
+                order = np.lexsort((-alike[near], group))
+                near, group = near[order], group[order]
+                new = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+                near = near[np.arange(len(near)) - np.repeat(new, np.diff(np.append(new, len(near)))) < partners]
             found.append((np.full(len(near), ids[i]), ids[near]))
-            certain = np.unique(groups[:i][alike >= CERTAIN])
-            if len(certain) and not rest:
+            certain = [] if rest else np.unique(groups[:i][alike >= CERTAIN])
+            if len(certain):
                 groups[i] = certain[0]
                 if len(certain) > 1:
                     groups[np.isin(groups, certain)] = certain[0]
@@ -185,18 +188,20 @@ def buckets(sets: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     return materialize(parts.union(dealt.select(cell, "n", "id", "block", F.col("block") == F.col("other"), "signature")))
 
 
-def similar_pairs(members: DataFrame, least: float, classes: DataFrame | None = None) -> DataFrame:
+def similar_pairs(members: DataFrame, least: float, partners: int | None = None, classes: DataFrame | None = None) -> DataFrame:
     """Pairs (a < b) with similar signatures within the buckets of ``members``.
 
-    Given ``classes`` (node, component), these are all pairs between different classes.
+    Of each group of alike sets, a set is paired with the ``partners`` most
+    similar ones.  Given ``classes`` (node, component), these are the groups,
+    and only pairs between different ones are returned.
     """
     rest = classes is not None
     if rest:
-        members = members.where(F.col("n") > PARTNERS + 1).join(classes.withColumnRenamed("node", "id"), "id", "left")
+        members = members.where("n > 2").join(classes.withColumnRenamed("node", "id"), "id", "left")
     own = F.coalesce("component", "id") if rest else F.lit(0).cast("long")
     rows = members.select("bucket", "id", "block", "same", "signature", own.alias("class"))
     by_bucket = rows.repartition("bucket").sortWithinPartitions("bucket", "id")
-    return by_bucket.mapInArrow(_compare(least, rest), "a long, b long").distinct()
+    return by_bucket.mapInArrow(_compare(least, partners, rest), "a long, b long").distinct()
 
 
 def _exact(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
@@ -247,12 +252,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     sets = signed.where(F.col("signature").isNotNull()).join(classes, (signed["text_key"] == classes["text_key"]) & (F.col("doc_id") == F.col("id")))
     sets = materialize(sets.select("id", "signature").dropDuplicates(["id"]))
     members, least = buckets(sets, similarity, recall), similarity - SLACK
-    checked = materialize(similar_pairs(members, least))
+    checked = materialize(similar_pairs(members, least, PARTNERS[0]))
     links = materialize(_exact(checked, documents, similarity))
     # What was passed over matters only between texts that are still in different classes.
-    others = materialize(similar_pairs(members, least, connected_components(links)).join(checked, ["a", "b"], "left_anti"))
-    if not others.isEmpty():
-        links = materialize(links.union(_exact(others, documents, similarity)))
+    for partners in PARTNERS[1:]:
+        others = similar_pairs(members, least, partners, connected_components(links))
+        others = materialize(others.join(checked, ["a", "b"], "left_anti"))
+        if not others.isEmpty():
+            checked = checked.union(others)
+            links = materialize(links.union(_exact(others, documents, similarity)))
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     groups = connected_components(links).withColumnRenamed("node", "id")
     labelled = classes.join(groups, "id", "left").join(degree, "id", "left")

@@ -170,6 +170,7 @@ def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, rarity:
                 asked_rows = np.repeat(np.arange(end - row), asked.value_lengths().to_numpy())
                 wanted = np.isin((rows << 32) + numbers, (asked_rows << 32) + asked.flatten().to_numpy())[of]
                 tokens, _, starts, sizes, found = _sets(tokens[wanted], of[wanted], rarity)
+                tokens = tokens.astype("<u4")
                 out = [tokens[a : a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(out, pa.binary())], names=["key", "tokens"])
 
@@ -180,8 +181,8 @@ def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, rarity:
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left.to_pylist(), right.to_pylist()):
-            common = len(np.intersect1d(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), assume_unique=True))
-            out.append(common >= similarity * ((len(a) + len(b)) // 8 - common) - 1e-9)
+            common = len(np.intersect1d(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), assume_unique=True))
+            out.append(common >= similarity * ((len(a) + len(b)) // 4 - common) - 1e-9)
         return pa.array(out, pa.bool_())
 
     left = pairs.join(found.select(F.col("key").alias("a"), F.col("tokens").alias("left")), "a")

@@ -131,7 +131,8 @@ def _looked_up(rows: DataFrame, references: bool) -> DataFrame:
 
 def _identified(documents: DataFrame) -> DataFrame:
     """Rows that have a doc_id.  Both joins with the texts start from this same plan, so they share one shuffle."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
+    rows = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    return rows if dict(rows.dtypes)["doc_id"] == "bigint" else rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
