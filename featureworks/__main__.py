@@ -78,7 +78,10 @@ def main(argv: list[str] | None = None) -> int:
 
     from featureworks.session import CHECKPOINT_DIR_KEY, local_session
 
-    spark = local_session(cores=args.master[6:-1]) if args.master else SparkSession.builder.getOrCreate()
+    if args.master and args.master.startswith("local["):
+        spark = local_session(cores=args.master[6:-1])
+    else:
+        spark = (SparkSession.builder.master(args.master) if args.master else SparkSession.builder).getOrCreate()
     if args.checkpoint_dir and not spark.conf.get(CHECKPOINT_DIR_KEY, None) and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = jobs[args.job](spark, location, **params)

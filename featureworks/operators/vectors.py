@@ -55,7 +55,9 @@ def normalize(df: DataFrame, p: float, values: str = "feature_values", out: str
         norm = max_abs(values)
     else:
         raise ValueError("p must be 2 or inf")
-    return df.withColumn(out, F.when(norm == 0, F.col(values)).otherwise(F.transform(values, lambda x: x / norm)))
+    # The norm is bound to a lambda variable, so it is computed once a row, not once an entry.
+    scaled = F.transform(F.array(norm), lambda n: F.when(n == 0, F.col(values)).otherwise(F.transform(values, lambda x: x / n)))
+    return df.withColumn(out, F.element_at(scaled, 1))
 
 
 def feature_moments(

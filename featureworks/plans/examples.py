@@ -47,8 +47,12 @@ def distinct_examples(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def densify_examples(spark: SparkSession, location: Location) -> DataFrame:
-    """(example_id, dataset, label, dense): each example with its implicit zeros written out."""
-    return densify(distinct_examples(spark, location)).select("example_id", "dataset", "label", "dense")
+    """(example_id, dataset, label, dense): each example with its implicit zeros written out.
+
+    Copies are dropped by example_id: a ``distinct`` on the values would turn -0.0 into 0.0.
+    """
+    rows = examples_table(spark, location).select(*EXAMPLE_COLUMNS).dropDuplicates(["example_id"])
+    return densify(rows).select("example_id", "dataset", "label", "dense")
 
 
 def feature_moments(spark: SparkSession, location: Location) -> DataFrame:

@@ -33,6 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can read."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(where) and system.getFileStatus(where).isDirectory()
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/featureworks/{job}-{uuid.uuid4().hex[:12]}"

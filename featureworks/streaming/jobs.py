@@ -15,8 +15,6 @@ writes a row twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from featureworks.functions.vectors import has_nan
 from featureworks.operators.linear import sparse_prediction
 from featureworks.operators.metrics import evaluate
 from featureworks.operators.text import line_match_columns, unpivot_counts
+from featureworks.session import is_folder
 from featureworks.sources.libsvm import LIBSVM_COLUMNS, parse_libsvm_lines, quarantine, valid_libsvm
 from featureworks.sources.tables import Location, read_table, table_path
 
@@ -40,7 +39,7 @@ def stream_table(spark: SparkSession, location: Location, name: str, max_files_p
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, fname = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", fname).parquet(folder)
     return reader.parquet(path)
