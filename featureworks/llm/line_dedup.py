@@ -27,7 +27,14 @@ NGRAM = 5  # words in a token; shorter lines are too short to tell a copy from c
 SIMILARITY = 0.8
 COUNTERS = 1 << 16  # hashed token counts
 DOCUMENTS_BROADCAST = 300_000  # documents whose line numbers may be broadcast (about 30 MB); more are joined with a shuffle
+BLOCK_TOKENS = 100_000  # tokens of the corpus for each block of postings; about a quarter of them are in prefixes
 _LINES = 1 << 20
+_MET = "doc_id long, line long, of_doc long, of_line long, token long, size long, place long"
+
+# One prefix token of a line.  With the block, 32 bits of a token leave few chance meetings at any corpus size.
+POSTING = np.dtype(
+    [("token", "<u4"), ("size", "<u4"), ("place", "<u4"), ("line", "<u4"), ("key", "<u8"), ("doc", "<i8")]
+)
 
 
 def _line_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -64,8 +71,8 @@ def _sets(tokens: np.ndarray, lines: np.ndarray, rarity: np.ndarray) -> tuple[np
     return tokens, lines[first], first, sizes, mix(keys)
 
 
-def token_rarity(documents: DataFrame) -> np.ndarray:
-    """Place of each hashed token counter, from the rarest to the most frequent over the whole corpus."""
+def token_rarity(documents: DataFrame) -> tuple[np.ndarray, int]:
+    """Place of each hashed token counter, from the rarest to the most frequent over the whole corpus; and the number of tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
@@ -79,14 +86,37 @@ def token_rarity(documents: DataFrame) -> np.ndarray:
     out = np.zeros(COUNTERS, dtype=np.int64)
     for row in rows.collect():  # at most COUNTERS rows
         out[row["counter"]] = row["n"]
-    return np.argsort(np.argsort(out, kind="stable"), kind="stable").astype(np.uint64)
+    return np.argsort(np.argsort(out, kind="stable"), kind="stable").astype(np.uint64), int(out.sum())
+
+
+def _packed(postings: np.ndarray) -> bytes:
+    """Postings with the first bytes of all in front, then the second bytes, and so on: the many zeros then compress."""
+    return postings.view(np.uint8).reshape(len(postings), POSTING.itemsize).T.tobytes()
+
+
+def _unpacked(value: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(value, np.uint8).reshape(POSTING.itemsize, -1).T).view(POSTING).ravel()
+
+
+def _edges(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows starts."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
 
 
-def _postings(rarity: np.ndarray, similarity: float):
-    """Rows (token, key, x, y): for each line its occurrence (x: document, y: line) and its prefix (x: size and position, y: -1).
+def _copies(postings: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """In postings sorted by place in the corpus within runs of equal lines, those that are not at the place of their run's first."""
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (postings["doc"] != postings["doc"][lead]) | (postings["line"] != postings["line"][lead])
 
-    Of lines repeated within a chunk of text only the first sends its prefix,
-    so a frequent line does not crowd one task.
+
+def _postings(rarity: np.ndarray, blocks: int, similarity: float):
+    """Prefixes of all lines as postings, packed by the block of their token.
+
+    Of equal lines within a chunk of text only the first sends its prefix, so a
+    frequent line does not crowd one task.  The others repeat it for certain; they
+    are passed on with size 0, in blocks of their own.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,87 +125,122 @@ def _postings(rarity: np.ndarray, similarity: float):
             for row, _, data, offsets in text_chunks(batch.column(1)):
                 tokens, of, rows, numbers = _line_tokens(data, offsets)
                 tokens, own, first, sizes, keys = _sets(tokens, of, rarity)
-                docs, lines = ids[row + rows[own]], numbers[own]
-                _, leads = np.unique(keys, return_index=True)
-                prefix = sizes[leads] - np.ceil(similarity * sizes[leads] - 1e-9).astype(np.int64) + 1
-                edges = np.cumsum(prefix) - prefix
-                place = np.arange(prefix.sum()) - np.repeat(edges, prefix)
-                sent = tokens[np.repeat(first[leads], prefix) + place]
-                columns = (
-                    np.concatenate([np.zeros(len(own), np.uint64), sent]).view(np.int64),
-                    np.concatenate([keys, np.repeat(keys[leads], prefix)]).view(np.int64),
-                    np.concatenate([docs, (np.repeat(sizes[leads], prefix) << 32) + place]),
-                    np.concatenate([lines, np.full(len(sent), -1)]),
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "key", "x", "y"])
+                if not len(own):
+                    continue
+                lines = np.zeros(len(own), POSTING)
+                lines["key"], lines["doc"], lines["line"], lines["size"] = keys, ids[row + rows[own]], numbers[own], sizes
+                order = np.lexsort((lines["line"], lines["doc"], keys))
+                lines, first = lines[order], first[order]
+                new = _edges(lines["key"])
+                again = lines[_copies(lines, new)]
+                again["size"] = 0
+                lines, first = lines[new], first[new]
+                prefix = lines["size"] - np.ceil(similarity * lines["size"] - 1e-9).astype(np.int64) + 1
+                place = np.arange(prefix.sum()) - np.repeat(np.cumsum(prefix) - prefix, prefix)
+                spread = mix(tokens[np.repeat(first, prefix) + place])
+                sent = np.repeat(lines, prefix)
+                sent["place"], sent["token"] = place, spread & np.uint64(0xFFFFFFFF)
+                block = ((spread >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
+                order = np.argsort(block, kind="stable")
+                block, sent = block[order], sent[order]
+                at = np.flatnonzero(_edges(block))
+                names, values = block[at].tolist(), [_packed(sent[a:b]) for a, b in zip(at, np.append(at[1:], len(sent)))]
+                if len(again):
+                    names.append(-1 - abs(int(again["doc"][0])))
+                    values.append(_packed(again))
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], names=["block", "postings"])
 
     return emit
 
 
 def _meet(similarity: float):
-    """Over rows sorted by token and key: occurrences as they are, and pairs of lines (key, x: other key, y: -1) that may be similar."""
+    """Over rows sorted by block: lines (doc_id, line) that repeat an earlier one, and the lines under each shared token.
+
+    The latter have a token, and name the earliest line under it that they may be
+    similar to, if any (of_doc, of_line).  So a large group of similar lines gives
+    a row for each line and token, not one for every two lines.
+    """
+
+    def rows(postings: np.ndarray, *others: np.ndarray | pa.Array) -> pa.RecordBatch:
+        others = others or (pa.nulls(len(postings), pa.int64()),) * 5
+        columns = [pa.array(c.astype(np.int64)) for c in (postings["doc"], postings["line"])]
+        return pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in others)], names=_MET.replace(" long", "").split(", "))
+
+    def within(block: int, postings: np.ndarray) -> Iterator[pa.RecordBatch]:
+        known = postings["size"] == 0
+        yield rows(postings[known])
+        postings = postings[~known]
+        postings = postings[np.lexsort((postings["line"], postings["doc"], postings["key"], postings["token"]))]
+        new = _edges(postings["token"], postings["key"])
+        yield rows(postings[_copies(postings, new) & (postings["place"] == 0)])  # a line has one posting at place 0
+        postings = postings[new]
+        postings = postings[np.lexsort((postings["line"], postings["doc"], postings["token"]))]
+        token, size, place = (postings[c].astype(np.int64) for c in ("token", "size", "place"))
+        start = np.maximum.accumulate(np.where(_edges(token), np.arange(len(token)), 0))
+        earliest, step = np.full(len(token), -1), 0
+        at = np.flatnonzero(start < np.arange(len(token)))
+        while len(at):  # each line with the first one under its token, then with the second one, until one may be similar
+            other = start[at] + step
+            a, b, i, j = size[at], size[other], place[at], place[other]
+            most = np.minimum(i, j) + np.minimum(a - i, b - j)  # tokens they can share
+            near = (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (most >= similarity / (1 + similarity) * (a + b) - 1e-9)
+            earliest[at[near]] = other[near]
+            at, step = at[~near], step + 1
+            at = at[start[at] + step < at]
+        shared = np.isin(start, start[earliest >= 0])
+        others = postings[earliest[shared]]
+        none = earliest[shared] < 0
+        of = (pa.array(others[c].astype(np.int64), mask=none) for c in ("doc", "line"))
+        yield rows(postings[shared], *of, (block << 32) + token[shared], size[shared], place[shared])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
-        for last, batch in _with_last(batches):
-            route, key, x, y = (c.to_numpy() for c in batch.columns)
-            seen = y >= 0
-            yield pa.RecordBatch.from_arrays([pa.array(c[seen]) for c in (key, x, y)], names=["key", "x", "y"])
-            route, key, x = (np.concatenate([h, c[~seen]]) for h, c in zip(held, (route, key, x)))
-            cut = len(route) if last or not len(route) else int(np.searchsorted(route, route[-1]))
-            held = [c[cut:] for c in (route, key, x)]  # a token's rows may go on in the next batch
-            new = np.ones(cut, dtype=bool)
-            new[1:] = (route[1:cut] != route[: max(cut - 1, 0)]) | (key[1:cut] != key[: max(cut - 1, 0)])
-            route, key, size, place = route[:cut][new], key[:cut][new], x[:cut][new] >> 32, x[:cut][new] & 0xFFFFFFFF
-            at, step = np.arange(len(route)), 0
-            while True:  # each line with the next one under its token, then with the one after that, and so on
-                step += 1
-                at = at[at + step < len(route)]
-                at = at[route[at] == route[at + step]]
-                if not len(at):
-                    break
-                a, b, i, j = size[at], size[at + step], place[at], place[at + step]
-                most = np.minimum(i, j) + np.minimum(a - i, b - j)  # tokens they can share
-                near = (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (most >= similarity / (1 + similarity) * (a + b) - 1e-9)
-                found = at[near]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[found]), pa.array(key[found + step]), pa.array(np.full(len(found), -1))], names=["key", "x", "y"]
-                )
+        block, held = None, []
+        for batch in batches:
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if key != block and held:
+                    yield from within(block, np.concatenate(held))
+                    held = []
+                block = key
+                held.append(_unpacked(value))
+        if held:
+            yield from within(block, np.concatenate(held))
 
     return scan
 
 
-def _with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.RecordBatch]]:
-    """Each batch and whether it is the last."""
-    before = None
-    for batch in batches:
-        if before is not None:
-            yield False, before
-        before = batch
-    if before is not None:
-        yield True, before
+def _other_pairs(open_lines: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """All earlier lines that ``open_lines`` may be similar to, of those under their tokens."""
+    own, other = open_lines.alias("own"), members.alias("other")
+    sizes, least = (F.col("own.size"), F.col("other.size")), similarity / (1 + similarity)
+    most = F.least("own.place", "other.place") + F.least(sizes[0] - F.col("own.place"), sizes[1] - F.col("other.place"))
+    near = (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (most >= least * (sizes[0] + sizes[1]) - 1e-9)
+    earlier = F.struct("other.doc_id", "other.line") < F.struct("own.doc_id", "own.line")
+    met = own.join(other, (F.col("own.token") == F.col("other.token")) & earlier & near)
+    return met.select("own.doc_id", "own.line", F.col("other.doc_id").alias("of_doc"), F.col("other.line").alias("of_line")).distinct()
 
 
-def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """Pairs of lines (a, b) whose whole token sets are similar, read from the documents where each line occurs first."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(first, "key")
-    keys = materialize(keys.groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
-    texts = documents.join(broadcast_if_small(keys), "doc_id")
+def _verified(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """The rows of ``pairs`` (doc_id, line, of_doc, of_line) whose two lines have similar token sets, read from their documents."""
+    places = pairs.select("doc_id", "line").union(pairs.select("of_doc", "of_line"))
+    asked = materialize(places.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    texts = documents.join(broadcast_if_small(asked), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for row, end, data, offsets in text_chunks(batch.column(1)):
                 tokens, of, rows, numbers = _line_tokens(data, offsets)
                 asked = batch.column(2).slice(row, end - row)
                 asked_rows = np.repeat(np.arange(end - row), asked.value_lengths().to_numpy())
                 wanted = np.isin((rows << 32) + numbers, (asked_rows << 32) + asked.flatten().to_numpy())[of]
-                tokens, _, starts, sizes, found = _sets(tokens[wanted], of[wanted], rarity)
+                tokens, own, starts, sizes, _ = _sets(tokens[wanted], of[wanted], rarity)
                 tokens = tokens.astype("<u4")
                 out = [tokens[a : a + n].tobytes() for a, n in zip(starts.tolist(), sizes.tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(out, pa.binary())], names=["key", "tokens"])
+                columns = [pa.array(ids[row + rows[own]]), pa.array(numbers[own]), pa.array(out, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "tokens"])
 
-    found = texts.select("doc_id", "text", "lines").mapInArrow(sets, "key long, tokens binary").dropDuplicates(["key"])
-    found = materialize(found)
+    found = texts.select("doc_id", "text", "lines").mapInArrow(sets, "doc_id long, line long, tokens binary")
+    found = materialize(found.dropDuplicates(["doc_id", "line"]))
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -185,9 +250,9 @@ def _verified(pairs: DataFrame, first: DataFrame, documents: DataFrame, rarity:
             out.append(common >= similarity * ((len(a) + len(b)) // 4 - common) - 1e-9)
         return pa.array(out, pa.bool_())
 
-    left = pairs.join(found.select(F.col("key").alias("a"), F.col("tokens").alias("left")), "a")
-    both = left.join(found.select(F.col("key").alias("b"), F.col("tokens").alias("right")), "b")
-    return both.where(alike("left", "right")).select("a", "b")
+    both = pairs.join(found.withColumnRenamed("tokens", "own"), ["doc_id", "line"])
+    both = both.join(found.toDF("of_doc", "of_line", "other"), ["of_doc", "of_line"])
+    return both.where(alike("own", "other")).select("doc_id", "line")
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -196,19 +261,21 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     Returns doc_id and lines, the numbers (from 0) of its repeated lines.
     """
     documents = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rarity = token_rarity(documents)
-    rows = documents.mapInArrow(_postings(rarity, similarity), "token long, key long, x long, y long")
-    dealt = rows.repartition(F.when(F.col("y") < 0, F.col("token")).otherwise(F.col("x"))).sortWithinPartitions("token", "key")
-    met = materialize(dealt.mapInArrow(_meet(similarity), "key long, x long, y long"))
-    places = met.where("y >= 0").select("key", F.col("x").alias("doc_id"), F.col("y").alias("line"))
-    first = materialize(places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("at")).select("key", "at.*"))
-    pairs = materialize(met.where("y < 0").select(F.col("key").alias("a"), F.col("x").alias("b")).distinct())
-    similar = _verified(pairs, first, documents, rarity, similarity)
-    both = similar.union(similar.select("b", "a"))
-    others = both.join(first.withColumnRenamed("key", "b"), "b").select(F.col("a").alias("key"), "doc_id", "line")
-    earliest = materialize(first.union(others).groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("earliest")))
-    later = places.join(earliest, "key").where(F.struct("doc_id", "line") > F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    rarity, total = token_rarity(documents)
+    rows = documents.mapInArrow(_postings(rarity, total // BLOCK_TOKENS + 1, similarity), "block long, postings binary")
+    dealt = rows.repartition("block").sortWithinPartitions("block")
+    met = materialize(dealt.mapInArrow(_meet(similarity), _MET))
+    members, place = met.where("token is not null"), ["doc_id", "line"]
+    later = members.where("of_doc is not null")
+    pairs = materialize(later.select(*place, "of_doc", "of_line").distinct())
+    similar = materialize(_verified(pairs, documents, rarity, similarity).distinct())
+    # Lines that are not similar to the earliest candidates are compared with all the others.
+    others = _other_pairs(later.join(similar, place, "left_anti"), members, similarity)
+    others = materialize(others.join(pairs, [*place, "of_doc", "of_line"], "left_anti"))
+    if not others.isEmpty():
+        similar = similar.union(_verified(others, documents, rarity, similarity))
+    again = met.where("token is null").select(place).union(similar)
+    return again.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
