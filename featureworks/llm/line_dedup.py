@@ -29,11 +29,12 @@ COUNTERS = 1 << 16  # hashed token counts
 DOCUMENTS_BROADCAST = 300_000  # documents whose line numbers may be broadcast (about 30 MB); more are joined with a shuffle
 BLOCK_TOKENS = 100_000  # tokens of the corpus for each block of postings; about a quarter of them are in prefixes
 _LINES = 1 << 20
-_MET = "doc_id long, line long, of_doc long, of_line long, token long, size long, place long"
+_MET = "doc_id long, line long, of_doc long, of_line long, token long, size long, place long, parity long"
 
-# One prefix token of a line.  With the block, 32 bits of a token leave few chance meetings at any corpus size.
+# One prefix token of a line.  Each token of the line's set flips one bit of its parity, so two sets differ in at least
+# as many tokens as their parities differ in bits: an exact bound that rules out most lines that only share a phrase.  With the block, 32 bits of a token leave few chance meetings at any corpus size.
 POSTING = np.dtype(
-    [("token", "<u4"), ("size", "<u4"), ("place", "<u4"), ("line", "<u4"), ("key", "<u8"), ("doc", "<i8")]
+    [("token", "<u4"), ("size", "<u4"), ("place", "<u4"), ("line", "<u4"), ("key", "<u8"), ("doc", "<i8"), ("parity", "<u8")]
 )
 
 
@@ -129,6 +130,7 @@ def _postings(rarity: np.ndarray, blocks: int, similarity: float):
                     continue
                 lines = np.zeros(len(own), POSTING)
                 lines["key"], lines["doc"], lines["line"], lines["size"] = keys, ids[row + rows[own]], numbers[own], sizes
+                lines["parity"] = np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)), first)
                 order = np.lexsort((lines["line"], lines["doc"], keys))
                 lines, first = lines[order], first[order]
                 new = _edges(lines["key"])
@@ -162,7 +164,7 @@ def _meet(similarity: float):
     """
 
     def rows(postings: np.ndarray, *others: np.ndarray | pa.Array) -> pa.RecordBatch:
-        others = others or (pa.nulls(len(postings), pa.int64()),) * 5
+        others = others or (pa.nulls(len(postings), pa.int64()),) * 6
         columns = [pa.array(c.astype(np.int64)) for c in (postings["doc"], postings["line"])]
         return pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in others)], names=_MET.replace(" long", "").split(", "))
 
@@ -176,13 +178,15 @@ def _meet(similarity: float):
         postings = postings[new]
         postings = postings[np.lexsort((postings["line"], postings["doc"], postings["token"]))]
         token, size, place = (postings[c].astype(np.int64) for c in ("token", "size", "place"))
+        parity = postings["parity"]
         start = np.maximum.accumulate(np.where(_edges(token), np.arange(len(token)), 0))
         earliest, step = np.full(len(token), -1), 0
         at = np.flatnonzero(start < np.arange(len(token)))
         while len(at):  # each line with the first one under its token, then with the second one, until one may be similar
             other = start[at] + step
             a, b, i, j = size[at], size[other], place[at], place[other]
-            most = np.minimum(i, j) + np.minimum(a - i, b - j)  # tokens they can share
+            apart = np.bitwise_count(parity[at] ^ parity[other]).astype(np.int64)
+            most = np.minimum(np.minimum(i, j) + np.minimum(a - i, b - j), (a + b - apart) // 2)  # tokens they can share
             near = (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (most >= similarity / (1 + similarity) * (a + b) - 1e-9)
             earliest[at[near]] = other[near]
             at, step = at[~near], step + 1
@@ -191,7 +195,7 @@ def _meet(similarity: float):
         others = postings[earliest[shared]]
         none = earliest[shared] < 0
         of = (pa.array(others[c].astype(np.int64), mask=none) for c in ("doc", "line"))
-        yield rows(postings[shared], *of, (block << 32) + token[shared], size[shared], place[shared])
+        yield rows(postings[shared], *of, (block << 32) + token[shared], size[shared], place[shared], parity[shared].view(np.int64))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = None, []
@@ -213,6 +217,8 @@ def _other_pairs(open_lines: DataFrame, members: DataFrame, similarity: float) -
     own, other = open_lines.alias("own"), members.alias("other")
     sizes, least = (F.col("own.size"), F.col("other.size")), similarity / (1 + similarity)
     most = F.least("own.place", "other.place") + F.least(sizes[0] - F.col("own.place"), sizes[1] - F.col("other.place"))
+    apart = F.bit_count(F.col("own.parity").bitwiseXOR(F.col("other.parity")))
+    most = F.least(most, (sizes[0] + sizes[1] - apart) / 2)
     near = (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (most >= least * (sizes[0] + sizes[1]) - 1e-9)
     earlier = F.struct("other.doc_id", "other.line") < F.struct("own.doc_id", "own.line")
     met = own.join(other, (F.col("own.token") == F.col("other.token")) & earlier & near)
