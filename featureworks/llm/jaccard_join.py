@@ -34,8 +34,6 @@ DEPTH = 3  # splits before what is left of a bucket is compared in blocks
 BUCKET = 64  # sets compared directly
 BLOCK = 2_048  # sets compared in one piece where a bucket can't be split further
 SLACK = 0.15  # three standard errors of a signature's similarity at the threshold
-CERTAIN = 0.9  # agreement of signatures from which two sets are taken to be alike when choosing whom to check
-PARTNERS = (1, 1, 4, None)  # members of a group that a set is checked against, in each round; None: all
 
 _A = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 _B = mix(np.arange(1001, SIGNATURE + 1001, dtype=np.uint64))
@@ -114,59 +112,59 @@ def _children(similarity: float, roots: int):
     return split
 
 
-def _compare(least: float, partners: int | None, rest: bool):
-    """Pairs of sets in each bucket whose signatures agree on at least ``least`` of their tokens.  Rows come sorted by bucket.
+def _pairs(least: float, similarity: float | None = None):
+    """Compare the sets of each bucket (id, signature, buckets, grams), whose rows come sorted by bucket.
 
-    Many near copies of one text would give a pair for every two of them.  So
-    sets that are certainly alike form groups, and a set is paired only with
-    the ``partners`` most similar members of each group (None: all).  With
-    ``rest``, the groups are the classes found so far, and pairs within one are
-    left out.
+    Two sets may share several ``buckets``; they are compared in the smallest
+    only, so each pair counts once.  Without ``similarity``, returns the sets that
+    have a partner with a signature agreeing on at least ``least`` of its tokens.
+    With it, such pairs are checked on their whole n-gram sets: returns how many
+    links each set has here, and the few links that hold the bucket's groups
+    together.  Either way, the rows grow with the sets, not with the pairs.
     """
 
-    def pairs_of(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        ids, block, same, classes = (np.array([r[i] for r in rows]) for i in (0, 1, 2, 4))
-        signs = np.frombuffer(b"".join(r[3] for r in rows), dtype="<u4").reshape(len(rows), SIGNATURE)
-        groups, found = np.arange(len(rows)), []
+    def compared(bucket: int, rows: list[tuple]) -> pa.RecordBatch:
+        ids, homes = np.array([r[0] for r in rows]), [set(r[2]) for r in rows]
+        signs = np.frombuffer(b"".join(r[1] for r in rows), dtype="<u4").reshape(len(rows), SIGNATURE)
+        grams = [np.frombuffer(r[3], dtype="<u4") for r in rows] if similarity else []
+        sizes = np.array([len(g) for g in grams])
+        counts, groups, edges = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows)), []
         for i in range(1, len(rows)):
-            alike = (signs[:i] == signs[i]).mean(axis=1)
-            alike[(block[:i] == block[i]) & ~same[i]] = 0  # within a block only where blocks meet themselves
-            near = np.flatnonzero((alike >= least) & (classes[:i] != classes[i] if rest else True))
-            if partners and len(near) > partners:
-                group = (classes if rest else groups)[near]
-                order = np.lexsort((-alike[near], group))
-                near, group = near[order], group[order]
-                new = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-                near = near[np.arange(len(near)) - np.repeat(new, np.diff(np.append(new, len(near)))) < partners]
-            found.append((np.full(len(near), ids[i]), ids[near]))
-            certain = [] if rest else np.unique(groups[:i][alike >= CERTAIN])
-            if len(certain):
-                groups[i] = certain[0]
-                if len(certain) > 1:
-                    groups[np.isin(groups, certain)] = certain[0]
-        a, b = (np.concatenate(x) for x in zip(*found))
-        return np.minimum(a, b), np.maximum(a, b)
+            near = np.flatnonzero((signs[:i] == signs[i]).mean(axis=1) >= least)
+            near = np.array([j for j in near.tolist() if min(homes[i] & homes[j]) == bucket], dtype=np.int64)
+            if similarity and len(near):
+                others = np.concatenate([grams[j] for j in near])
+                found = grams[i][np.minimum(np.searchsorted(grams[i], others), sizes[i] - 1)] == others
+                common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+                near = near[common >= similarity * (sizes[i] + sizes[near] - common) - 1e-9]
+                joined, at = np.unique(groups[near], return_index=True)
+                edges += [(ids[i], ids[j]) for j in near[at]]
+                groups[np.isin(groups, joined)] = i
+            counts[i] += len(near)
+            counts[near] += 1
+        linked = np.flatnonzero(counts)
+        one = np.concatenate([ids[linked], np.array([e[0] for e in edges], dtype=np.int64)])
+        other = pa.array([None] * len(linked) + [int(e[1]) for e in edges], pa.int64())
+        n = np.concatenate([counts[linked], np.zeros(len(edges), dtype=np.int64)])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(one), bucket)), pa.array(one), other, pa.array(n)], names=["bucket", "id", "other", "n_links"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, rows = None, []
         for batch in batches:
-            found = []
             for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if key != bucket:
                     if len(rows) > 1:
-                        found.append(pairs_of(rows))
+                        yield compared(bucket, rows)
                     bucket, rows = key, []
                 rows.append(row)
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
         if len(rows) > 1:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs_of(rows)], names=["a", "b"])
+            yield compared(bucket, rows)
 
     return compare
 
 
 def buckets(sets: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Split ``sets`` (id, signature) until buckets are small: bucket, n (its size), id, block, same, signature."""
+    """Split ``sets`` (id, signature) until buckets are small: bucket, id, signature."""
     parts = None
     nodes = sets.select(F.lit(0).cast("long").alias("bucket"), "id", "signature")
     roots = runs_needed(similarity, recall)
@@ -175,7 +173,7 @@ def buckets(sets: DataFrame, similarity: float = SIMILARITY, recall: float = REC
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
         members = materialize(rows.join(sizes, "bucket")).join(sets, "id")
         small = members.where(F.col("n") <= BUCKET)
-        small = small.select("bucket", "n", "id", F.lit(0).alias("block"), F.lit(True).alias("same"), "signature")
+        small = small.select("bucket", "id", "signature")
         parts = small if parts is None else parts.union(small)
         nodes = members.where(F.col("n") > BUCKET)
         if nodes.isEmpty():
@@ -185,29 +183,12 @@ def buckets(sets: DataFrame, similarity: float = SIMILARITY, recall: float = REC
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
-    return materialize(parts.union(dealt.select(cell, "n", "id", "block", F.col("block") == F.col("other"), "signature")))
+    return materialize(parts.union(dealt.select(cell, "id", "signature")))
 
 
-def similar_pairs(members: DataFrame, least: float, partners: int | None = None, classes: DataFrame | None = None) -> DataFrame:
-    """Pairs (a < b) with similar signatures within the buckets of ``members``.
-
-    Of each group of alike sets, a set is paired with the ``partners`` most
-    similar ones.  Given ``classes`` (node, component), these are the groups,
-    and only pairs between different ones are returned.
-    """
-    rest = classes is not None
-    if rest:
-        members = members.where("n > 2").join(classes.withColumnRenamed("node", "id"), "id", "left")
-    own = F.coalesce("component", "id") if rest else F.lit(0).cast("long")
-    rows = members.select("bucket", "id", "block", "same", "signature", own.alias("class"))
-    by_bucket = rows.repartition("bucket").sortWithinPartitions("bucket", "id")
-    return by_bucket.mapInArrow(_compare(least, partners, rest), "a long, b long").distinct()
-
-
-def _exact(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose whole n-gram sets have at least the given Jaccard similarity."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id")
+def _gram_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The whole n-gram set of each document in ``ids`` (id), as sorted 32-bit hashes."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,20 +200,20 @@ def _exact(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFra
                     [batch.column(0).slice(row, end - row), pa.array(sets, pa.binary())], names=["id", "grams"]
                 )
 
-    sets = materialize(texts.mapInArrow(grams, "id long, grams binary").dropDuplicates(["id"]))
+    return texts.mapInArrow(grams, "id long, grams binary").where(F.length("grams") > 0).dropDuplicates(["id"])
 
-    @F.arrow_udf("boolean")
-    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            a, b = (np.frombuffer(x.as_buffer(), dtype="<u4") for x in (a, b))
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
-        return pa.array(out)
 
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("left")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b")
-    return both.where(alike("left", "right")).select("a", "b")
+def similar_sets(members: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
+    """Links found in the buckets of ``members``: id with n_links (to be summed), or id and the other end of a link."""
+    schema = "bucket long, id long, other long, n_links long"
+    homes = members.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    rows = members.join(homes, "id").select("bucket", "id", "signature", "buckets")
+    by_bucket = rows.repartition("bucket").sortWithinPartitions("bucket", "id")
+    likely = materialize(by_bucket.mapInArrow(_pairs(similarity - SLACK), schema).select("bucket", "id"))
+    grams = _gram_sets(likely.select("id").distinct(), documents)
+    whole = members.join(likely, ["bucket", "id"]).join(homes, "id").join(grams, "id").select("bucket", "id", "signature", "buckets", "grams")
+    by_bucket = whole.repartition("bucket").sortWithinPartitions("bucket", "id")
+    return by_bucket.mapInArrow(_pairs(similarity - SLACK, similarity), schema).drop("bucket")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -240,10 +221,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
 
     Returns one row per document: doc_id, class_id (the smallest doc_id it is
     linked to, directly or through others) and n_links (how many other texts it
-    was found similar to).  In a large group of near copies, each text is checked
-    against a few others only, enough to hold the group together, so n_links is
-    then a lower bound; no class is split by that.  Texts with the same words are copies: they share
-    their links and class.  Texts without words (also null ones) are copies of
+    was found similar to).  Texts with the same words are copies: they share their
+    links and class.  Texts without words (also null ones) are copies of
     each other.  Rows with a null doc_id are left out; repeated rows stay.
     """
     signed = materialize(signatures(documents.where(F.col("doc_id").isNotNull())))
@@ -251,17 +230,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     classes = materialize(classes)
     sets = signed.where(F.col("signature").isNotNull()).join(classes, (signed["text_key"] == classes["text_key"]) & (F.col("doc_id") == F.col("id")))
     sets = materialize(sets.select("id", "signature").dropDuplicates(["id"]))
-    members, least = buckets(sets, similarity, recall), similarity - SLACK
-    checked = materialize(similar_pairs(members, least, PARTNERS[0]))
-    links = materialize(_exact(checked, documents, similarity))
-    # What was passed over matters only between texts that are still in different classes.
-    for partners in PARTNERS[1:]:
-        others = similar_pairs(members, least, partners, connected_components(links))
-        others = materialize(others.join(checked, ["a", "b"], "left_anti"))
-        if not others.isEmpty():
-            checked = checked.union(others)
-            links = materialize(links.union(_exact(others, documents, similarity)))
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    found = materialize(similar_sets(buckets(sets, similarity, recall), documents, similarity))
+    degree = found.where("other is null").groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    links = found.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"))
     groups = connected_components(links).withColumnRenamed("node", "id")
     labelled = classes.join(groups, "id", "left").join(degree, "id", "left")
     labelled = materialize(
