@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 # Tokens per training partition when the partition count is derived from the corpus.
 TOKENS_PER_PARTITION = 250_000
+MOST_PARTITIONS = 1_000  # each one returns a copy of the model to be averaged
 
 
 def fit_word2vec(
@@ -42,12 +43,12 @@ def fit_word2vec(
 
     ``sentences`` holds one token array per sentence.  Without
     ``num_partitions``, one partition is used per ``TOKENS_PER_PARTITION``
-    tokens, at most the session's default parallelism.
+    tokens, at most ``MOST_PARTITIONS``; so the vectors do not depend on the
+    number of cores.
     """
     if num_partitions is None:
         n_tokens = sentences.agg(F.coalesce(F.sum(F.size(tokens)), F.lit(0))).first()[0]
-        cores = sentences.sparkSession.sparkContext.defaultParallelism
-        num_partitions = max(1, min(cores, -(-int(n_tokens) // TOKENS_PER_PARTITION)))
+        num_partitions = max(1, min(MOST_PARTITIONS, -(-int(n_tokens) // TOKENS_PER_PARTITION)))
     model = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,
