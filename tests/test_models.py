@@ -14,6 +14,7 @@ from featureworks.operators.metrics import area_under_roc, evaluate, roc_curve
 from featureworks.operators.ordered import running_totals, with_block
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
 from featureworks.operators.word_vectors import nearest
+from featureworks.plans.linear import linear_regression_weights
 
 
 def test_accuracy_error_mse(spark):
@@ -83,8 +84,7 @@ def test_least_squares_gradient_steps(spark):
     assert np.allclose(least_squares_exact(st), [1.0, 2.0])
 
 
-@pytest.mark.parametrize("packed", [False, True])
-def test_least_squares_stats_both_paths(spark, packed):
+def test_least_squares_stats_match_matrix_products(spark):
     import random
 
     rnd = random.Random(3)
@@ -92,7 +92,7 @@ def test_least_squares_stats_both_paths(spark, packed):
     rows.append((0, None, [1.0, 1.0, 1.0]))
     df = spark.createDataFrame(rows, "g int, label double, features array<double>")
     for by in (None, "g"):
-        got = least_squares_stats(df, 3, by=by, packed=packed)
+        got = least_squares_stats(df, 3, by=by)
         for key in ({None} if by is None else {0, 1}):
             sel = [r for r in rows if r[1] is not None and (by is None or r[0] == key)]
             x = np.array([f + [0.0] * (3 - len(f)) for _, _, f in sel])
@@ -102,7 +102,7 @@ def test_least_squares_stats_both_paths(spark, packed):
             assert np.allclose(st.gram, x.T @ x, rtol=1e-12, atol=1e-12)
             assert np.allclose(st.xty, x.T @ y, rtol=1e-12, atol=1e-12)
             assert math.isclose(st.yty, float(y @ y), rel_tol=1e-12)
-    empty = least_squares_stats(df.limit(0), 3, packed=packed)[None]
+    empty = least_squares_stats(df.limit(0), 3)[None]
     assert empty.n == 0 and not empty.gram.any()
 
 
@@ -111,6 +111,26 @@ def test_normal_equation_not_unique(spark):
     assert least_squares_exact(least_squares_stats(df, 2)[None]) is None
 
 
+def test_normal_equation_with_features_of_unlike_scale(spark):
+    rows = [(1e5 * a * 2 + 1e-4 * b * 3, [1e5 * a, 1e-4 * b]) for a, b in [(1.0, 0.5), (0.3, -1.0), (-0.7, 0.2), (0.1, 0.9)]]
+    df = spark.createDataFrame(rows, "label double, features array<double>")
+    assert np.allclose(least_squares_exact(least_squares_stats(df, 2)[None]), [2.0, 3.0], rtol=1e-3)
+
+
+def test_least_squares_of_600_features(spark):
+    rng = np.random.default_rng(5)
+    x, w = rng.normal(size=(900, 600)), rng.normal(size=600)
+    df = spark.createDataFrame([(float(y), r.tolist()) for y, r in zip(x @ w, x)], "label double, features array<double>")
+    assert np.allclose(least_squares_exact(least_squares_stats(df, 600)[None]), w, atol=1e-6)
+
+
+def test_distributed_steps_equal_steps_on_statistics(spark, sf001):
+    frames = [linear_regression_weights(spark, sf001, 5, 0.01, solver).collect() for solver in ("gd", "distributed")]
+    one, two = ({(r["dataset"], r["feature"]): r["weight"] for r in rows} for rows in frames)
+    assert one and one.keys() == two.keys()
+    assert all(math.isclose(one[k], two[k], rel_tol=1e-6, abs_tol=1e-9) for k in one)
+
+
 def _svm_rows(spark):
     return spark.createDataFrame([(1.0, 2, [0], [2.0]), (0.0, 2, [1], [1.0])], "label double, size int, indices array<int>, feature_values array<double>")
 
