@@ -22,15 +22,17 @@ def densify(size: Column | str, indices: Column | str, values: Column | str) ->
     """Dense ``array<double>`` of length ``size``: the stored value at each index, 0.0 elsewhere.
 
     Stored values are copied unchanged (NaN and -0.0 included).  When an index
-    is stored twice, its first entry wins.
+    is stored twice, its first entry wins.  Each stored value is put behind the
+    zeros between it and the one before, so the time grows with ``size`` only.
     """
-    idx, val = _col(indices), _col(values)
-    return F.transform(
-        F.sequence(F.lit(0), _col(size) - 1),
-        lambda i: F.when(F.array_position(idx, i) > 0, F.element_at(val, F.array_position(idx, i).cast("int"))).otherwise(
-            F.lit(0.0)
-        ),
-    ).alias("dense")
+    idx, zero, none = _col(indices), F.lit(0.0), F.array().cast("array<double>")
+
+    def run(entry: Column, k: Column) -> Column:
+        gap = entry["i"] - F.coalesce(F.get(idx, k - 1), F.lit(-1)) - 1
+        return F.when(gap >= 0, F.concat(F.array_repeat(zero, gap.cast("int")), F.array(entry["v"]))).otherwise(none)
+
+    stored = F.flatten(F.transform(F.arrays_zip(idx.alias("i"), _col(values).alias("v")), run))
+    return F.slice(F.concat(F.coalesce(stored, none), F.array_repeat(zero, _col(size).cast("int"))), F.lit(1), _col(size)).alias("dense")
 
 
 def dense_when_sized(size: Column | str, indices: Column | str, values: Column | str) -> Column:
