@@ -134,8 +134,8 @@ def feature_quantile_bins(spark: SparkSession, location: Location, grid: int = 1
     Only stored entries are sketched.  For each feature the stored values
     below zero, the zeros (stored or implicit) and the stored values above zero
     form three runs of the sorted column; a target rank falls either in the
-    zero run, or in the stored values, whose quantile is read off a fine
-    sketch grid of ``grid`` + 1 points.  NaN values are left out.
+    zero run, or in one of the other two, whose quantile is read off a fine
+    sketch grid of ``grid`` + 1 points of its own.  NaN values are left out.
     """
     ex = distinct_examples(spark, location)
     widths = ex.groupBy("dataset").agg(F.count(F.lit(1)).alias("n"), F.max("size").alias("_width"))
@@ -150,7 +150,8 @@ def feature_quantile_bins(spark: SparkSession, location: Location, grid: int = 1
         F.count(clean).alias("s"),
         F.count_if(clean < 0).alias("neg"),
         F.count_if(clean == 0).alias("zero"),
-        F.percentile_approx(clean, probs, 10 * grid).alias("_grid"),
+        F.percentile_approx(F.when(clean < 0, clean), probs, 10 * grid).alias("_below"),
+        F.percentile_approx(F.when(clean > 0, clean), probs, 10 * grid).alias("_above"),
     )
     j = every.join(stats, ["dataset", "feature"], "left")
     stored = F.coalesce(F.col("stored"), F.lit(0))
@@ -159,18 +160,21 @@ def feature_quantile_bins(spark: SparkSession, location: Location, grid: int = 1
     implicit = F.col("n") - stored
     m = implicit + s
     zeros = implicit + F.coalesce(F.col("zero"), F.lit(0))
-    with_q = j.select("dataset", "feature", "_grid", s.alias("s"), neg.alias("neg"), implicit.alias("z"), m.alias("m"), zeros.alias("zeros"), F.explode(F.sequence(F.lit(1), F.lit(99))).alias("q"))
+    every_q = F.explode(F.sequence(F.lit(1), F.lit(99))).alias("q")
+    with_q = j.select("dataset", "feature", "_below", "_above", neg.alias("neg"), m.alias("m"), zeros.alias("zeros"), every_q)
     r = F.col("q") * F.col("m") / 100.0
 
-    def from_grid(rank):
-        pos = F.least(F.greatest(F.round(F.lit(float(grid)) * rank / F.col("s")), F.lit(0.0)), F.lit(float(grid)))
-        return F.element_at(F.col("_grid"), (pos + 1).cast("int"))
+    def from_grid(points, rank, count):
+        pos = F.least(F.greatest(F.round(F.lit(float(grid)) * rank / count), F.lit(0.0)), F.lit(float(grid)))
+        return F.element_at(points, (pos + 1).cast("int"))
+
+    before = F.col("neg") + F.col("zeros")
 
     value = (
         F.when(F.col("m") == 0, F.lit(None).cast("double"))
-        .when(r <= F.col("neg"), from_grid(r))
-        .when(r <= F.col("neg") + F.col("zeros"), F.lit(0.0))
-        .otherwise(from_grid(r - F.col("z")))
+        .when(r <= F.col("neg"), from_grid(F.col("_below"), r, F.col("neg")))
+        .when(r <= before, F.lit(0.0))
+        .otherwise(from_grid(F.col("_above"), r - before, F.col("m") - before))
     )
     return with_q.select("dataset", F.col("feature").cast("int"), F.col("q").cast("int"), value.alias("value"))
 
