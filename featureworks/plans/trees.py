@@ -15,6 +15,7 @@ from featureworks.operators.metrics import evaluate
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
 from featureworks.plans.examples import distinct_examples
 from featureworks.plans.ingest import libsvm_examples
+from featureworks.session import work_dir
 from featureworks.sources.tables import Location, read_table
 
 
@@ -46,16 +47,29 @@ def fit_example_tree(
     return rows, fit_tree(rows, task, max_depth, max_bins)
 
 
+def _predictions(spark: SparkSession, location: Location, dataset: str, task: str) -> DataFrame:
+    """Predictions for the dataset's rows; the model's node table is saved, and named in the prediction column's metadata."""
+    rows, model = fit_example_tree(spark, location, dataset, task)
+    nodes = f"{work_dir(spark, 'tree')}/nodes"
+    node_table(spark, model).write.parquet(nodes)
+    scored = predict_tree(rows.select("example_id", "label", "features"), model)
+    return scored.select("example_id", "label", F.col("prediction").alias("prediction", metadata={"node_table": nodes}))
+
+
 def tree_classifier_predictions(spark: SparkSession, location: Location, dataset: str = "sensor_faults") -> DataFrame:
-    """(example_id, label, prediction) of a Gini tree (depth 5, 100 bins) fitted on the dataset's examples."""
-    rows, model = fit_example_tree(spark, location, dataset, "classification")
-    return predict_tree(rows.select("example_id", "label", "features"), model).select("example_id", "label", "prediction")
+    """(example_id, label, prediction) of a Gini tree (depth 5, 100 bins) fitted on the dataset's examples.
+
+    ``schema["prediction"].metadata["node_table"]`` is the path of the tree's node table.
+    """
+    return _predictions(spark, location, dataset, "classification")
 
 
 def tree_regressor_predictions(spark: SparkSession, location: Location, dataset: str = "house_value") -> DataFrame:
-    """(example_id, label, prediction) of a variance tree (depth 5, 100 bins) fitted on the dataset's examples."""
-    rows, model = fit_example_tree(spark, location, dataset, "regression")
-    return predict_tree(rows.select("example_id", "label", "features"), model).select("example_id", "label", "prediction")
+    """(example_id, label, prediction) of a variance tree (depth 5, 100 bins) fitted on the dataset's examples.
+
+    ``schema["prediction"].metadata["node_table"]`` is the path of the tree's node table.
+    """
+    return _predictions(spark, location, dataset, "regression")
 
 
 def tree_node_table(spark: SparkSession, location: Location, dataset: str = "sensor_faults", task: str = "classification") -> DataFrame:
