@@ -29,7 +29,7 @@ from featureworks.operators.text import (
     token_counts,
     unpivot_counts,
 )
-from featureworks.session import work_dir
+from featureworks.session import complete_versions, work_dir
 from featureworks.sources.tables import Location, read_table
 from featureworks.sources.text import CORPUS_COLUMNS, corpus_documents, corpus_table, distinct_lines
 
@@ -209,13 +209,19 @@ def merge_current_lines(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert_current_lines(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
-    """The current version of every (file_path, line_no), written as the current-lines table."""
+    """The current version of every (file_path, line_no), merged into the current-lines table in ``output``.
+
+    Each run writes a new version of the table, a numbered folder in ``output``,
+    from the last complete one and the corpus lines; older versions stay for
+    readers that still use them.  One run at a time may write to a table.
+    """
     incoming = distinct_lines(corpus_table(spark, location), CORPUS_COLUMNS)
-    empty = incoming.limit(0)
-    merged = merge_current_lines(empty, incoming)
-    path = output or f"{work_dir(spark, 'current_lines')}/current"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("file_path", "line_no", "line_id", "text", "file_modified_at")
+    path = output or work_dir(spark, "current_lines")
+    versions = complete_versions(spark, path)
+    current = spark.read.parquet(f"{path}/{versions[-1]}") if versions else incoming.limit(0)
+    written = f"{path}/{versions[-1] + 1 if versions else 0}"
+    merge_current_lines(current, incoming).write.mode("overwrite").parquet(written)
+    return spark.read.parquet(written).select("file_path", "line_no", "line_id", "text", "file_modified_at")
 
 
 def consolidate_line_labels(spark: SparkSession, location: Location) -> DataFrame:

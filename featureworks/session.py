@@ -40,6 +40,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(where) and system.getFileStatus(where).isDirectory()
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the version folders in ``path`` whose write was finished, in ascending order."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(where, "*/_SUCCESS")) or []
+    names = [status.getPath().getParent().getName() for status in done]
+    return sorted(int(name) for name in names if name.isdecimal())
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/featureworks/{job}-{uuid.uuid4().hex[:12]}"

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import bisect
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.plans import catalog, examples, scores, trees
+from featureworks.plans import catalog, corpus, examples, scores, trees
 
 # Jobs that fit models many times over; they run in their own tests at sf0.01.
 SLOW = {"svm_regularization_sweep", "document_quality_svm"}
@@ -78,3 +79,41 @@ def test_regression_leaves_hold_mean_labels(spark, sf001):
         leaf_rows.setdefault(k, []).append(r["label"])
     for k, labels in leaf_rows.items():
         assert math.isclose(nodes[k]["prediction"], sum(labels) / len(labels), rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("job", [trees.tree_classifier_predictions, trees.tree_regressor_predictions])
+def test_predictions_follow_their_saved_node_table(spark, sf001, job):
+    scored = job(spark, sf001)
+    nodes = {r["node_id"]: r for r in spark.read.parquet(scored.schema["prediction"].metadata["node_table"]).collect()}
+    dense = {r["example_id"]: r["dense"] for r in examples.densify_examples(spark, sf001).join(scored.select("example_id"), "example_id").collect()}
+    rows = scored.collect()
+    assert rows
+    for r in rows:
+        k = 0
+        while nodes[k]["left"] is not None:
+            k = nodes[k]["left"] if dense[r["example_id"]][nodes[k]["feature"]] <= nodes[k]["threshold"] else nodes[k]["right"]
+        assert nodes[k]["prediction"] == r["prediction"]
+
+
+def test_quantile_bins_beside_a_long_run_of_zeros(spark, tmp_path):
+    stored = [-float(i) for i in range(1, 208)] + [float(i) for i in range(1, 9794)]
+    rows = [(i, "d", 1.0, 1, [0], [v]) for i, v in enumerate(stored)] + [(len(stored) + i, "d", 1.0, 1, [], []) for i in range(10600)]
+    schema = "example_id long, dataset string, label double, size int, indices array<int>, feature_values array<double>"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/examples.parquet")
+    got = [r["value"] for r in examples.feature_quantile_bins(spark, str(tmp_path)).orderBy("q").collect()]
+    values = sorted(stored + [0.0] * 10600)
+    assert len(got) == 99 and got == sorted(got)
+    for q, v in enumerate(got, 1):
+        low, high = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+        assert low < high and low - 0.01 * len(values) <= q * len(values) / 100 <= high + 0.01 * len(values)
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_current_lines_merge_into_the_table_in_any_order(spark, sf001, tmp_path, order):
+    lines = spark.read.parquet(f"{sf001}/corpus_lines.parquet")
+    for part in (0, 1):
+        lines.where(F.abs(F.hash("line_id")) % 2 == part).write.parquet(f"{tmp_path}/{part}/corpus_lines.parquet")
+    for part in order:
+        got = corpus.upsert_current_lines(spark, f"{tmp_path}/{part}", f"{tmp_path}/current")
+    want = corpus.upsert_current_lines(spark, sf001)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
