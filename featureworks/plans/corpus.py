@@ -61,8 +61,13 @@ def split_text_lines(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def filter_lines_containing(spark: SparkSession, location: Location, needle: str = "a") -> DataFrame:
-    """Corpus lines that contain ``needle`` as a literal, case-sensitive substring."""
-    return filter_contains(corpus_lines(spark, location), needle, col="line")
+    """Corpus lines that contain ``needle`` as a literal, case-sensitive substring.
+
+    Texts without it are left out first, so they are not shuffled to drop repeated deliveries.
+    """
+    texts = filter_contains(corpus_documents(spark, location), needle)
+    lines = explode_lines(texts, ["line_id"]).select("line_id", F.col("line_index").cast("int"), "line")
+    return filter_contains(lines, needle, col="line")
 
 
 def tokenize_lines(spark: SparkSession, location: Location) -> DataFrame:
