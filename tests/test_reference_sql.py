@@ -8,7 +8,7 @@ from featureworks.plans import catalog, reference_sql, reference_sql_names
 from tests.compare import assert_same_rows
 
 # Jobs whose value is an estimate; the reference query gives the exact value.
-TOLERANCE = {"approx_distinct_tokens": 0.1, "approx_roc_auc": 0.02, "feature_quantile_bins": None}
+TOLERANCE = {"approx_distinct_tokens": 0.1, "approx_roc_auc": 0.01, "feature_quantile_bins": None}
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
