@@ -3,7 +3,9 @@
 Patterns find the usual forms: an assignment to a name like ``password``, an
 access key id, a long hexadecimal string.  A Markov model adds strings that
 merely look random: each long token is scored by the log-likelihood ratio of
-its character pairs under random strings and under ordinary identifiers.
+its character pairs under random strings and under ordinary identifiers.  The
+random strings are those of the usual alphabets as well as the values that the
+patterns find, which are too much alike to stand for all secrets.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _FIRST = 48
 _CODES = "".join(chr(_FIRST + i) for i in range(len(ALPHABET)))
+RANDOM_ALPHABETS = (ALPHABET[:62], ALPHABET[:64], ALPHABET[26:62], "0123456789abcdef")  # base62, base64, base36 and hexadecimal
+RANDOM_PAIRS = 100_000.0  # pairs that strings of each of these alphabets count for, at least
 BACKOFF = 5.0  # weight, in samples, of a character's overall frequency in each transition
 LEAST_RATIO = 10.0  # log-likelihood ratio from which a token counts as random
 
@@ -54,19 +58,23 @@ def pattern_spans(documents: DataFrame) -> DataFrame:
     return texts.select("doc_id", "text", assign.alias("assign"), matches(text, ACCESS).alias("access"), matches(text, HEX).alias("hex"))
 
 
+def _apart(found: Column, known: Column) -> Column:
+    """The spans of ``found`` that touch none of ``known``."""
+    return F.filter(found, lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+
+
 def labelled_samples(documents: DataFrame) -> DataFrame:
     """Training samples for ``fit_ratios``: token and whether it is random.
 
-    Values that the patterns find are random strings; other long tokens of the
-    same texts are ordinary identifiers.
+    Values that the patterns find are random strings; long tokens that touch no
+    pattern match are ordinary identifiers.
     """
     spans = pattern_spans(documents)
     values = F.concat(
         F.transform("assign", lambda m: F.regexp_extract(m["text"], ASSIGN, 1)), F.col("access.text"), F.col("hex.text")
     )
     random = spans.where(F.size(values) > 0).select(F.explode(values).alias("token"), F.lit(True).alias("random"))
-    others = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
-    plain = F.filter(others, lambda t: ~t.rlike(f"{ACCESS}|{HEX}") & ~t.rlike(ASSIGN))
+    plain = _apart(matches(F.col("text"), TOKEN), F.concat("assign", "access", "hex"))["text"]
     return random.union(spans.select(F.explode(plain).alias("token"), F.lit(False).alias("random")))
 
 
@@ -81,19 +89,25 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair: random strings against ordinary identifiers.
 
     ``samples`` has token and random (boolean).  Two first-order Markov models
-    give the ratio of P(second | first).  Without
-    samples of both kinds all ratios are 0 and no token counts as random.
+    give the ratio of P(second | first).  Strings of each of RANDOM_ALPHABETS
+    count for as many pairs as all random samples together, so samples of one
+    form, however many, do not hide the others.  Without ordinary samples all
+    ratios are 0 and no token counts as random.
     """
     size = len(ALPHABET)
     distinct = samples.where(F.col("token").isNotNull() & F.col("random").isNotNull()).distinct()
     counted = distinct.select("random", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("random", "pair").count()
     counts = {kind: [0.0] * size * size for kind in (True, False)}
-    seen = set()
     for row in counted.collect():  # at most two rows a pair
         counts[row["random"]][row["pair"]] += row["count"]
-        seen.add(row["random"])
-    if len(seen) < 2:
+    if not any(counts[False]):
         return [0.0] * size * size
+    share = max(sum(counts[True]), RANDOM_PAIRS)
+    for letters in RANDOM_ALPHABETS:
+        codes = [ALPHABET.index(c) for c in letters]
+        for first in codes:
+            for second in codes:
+                counts[True][first * size + second] += share / len(codes) ** 2
 
     def model(pairs: list[float]) -> list[float]:
         """P(second | first), drawn towards how frequent the second character is overall."""
@@ -124,8 +138,7 @@ def find_secrets(documents: DataFrame, ratios: list[float], least_ratio: float =
     random = F.filter(matches(F.col("text"), TOKEN), lambda m: ratio(m["text"]) >= least_ratio)
     found = spans.withColumn("random", F.when(suspicious, random).otherwise(F.array().cast(_SPANS)))
     known = F.concat("assign", "access", "hex")
-    new = F.filter("random", lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    return found.select("doc_id", "assign", "access", "hex", new.alias("random"))
+    return found.select("doc_id", "assign", "access", "hex", _apart(F.col("random"), known).alias("random"))
 
 
 def _joined(kinds: tuple[str, ...]) -> Column:
