@@ -3,7 +3,8 @@
 Labels say whether a document is toxic, not where.  Each sentence gets its own
 probability from a linear model, and a document is toxic if at least one of its
 sentences is (noisy-or), which is what the training compares with the labels.
-The fitted sentence model then points out the offending sentences.
+The fitted sentence model then points out the offending sentences.  Sentences
+without suspicious words add nothing, so length alone makes no document toxic.
 
 Inputs of the model are the words of the text and their beginnings, so that
 inflected and compound forms of a word count too.
@@ -25,6 +26,8 @@ from featureworks.llm.words import SPACE, mix, span_hashes, spans, text_chunks
 BUCKETS = 1 << 20  # hashed features
 PREFIX_BYTES = (4, 5, 6)  # lengths of the word beginnings used as features
 DOCUMENTS_PER_CLASS = 3_000  # labelled documents used for training, at most
+PLAIN_ODDS = -8.0  # log-odds that a sentence without suspicious words is toxic
+FAINT = 0.02  # sentences less likely to be toxic count as clean, or such traces would add up over a long text
 LEAST_SCORE = 4.0  # standard errors by which a feature must be more frequent in toxic documents than in clean ones
 
 _SENTENCE_END = np.zeros(256, dtype=bool)
@@ -35,12 +38,24 @@ _LOWER[65:91] += 32
 
 @dataclass
 class SentenceModel:
-    """Weights of hashed features; a sentence's log-odds of being toxic are their sum plus ``bias``."""
+    """Weights of hashed features; a sentence's log-odds of being toxic are their sum plus PLAIN_ODDS.
+
+    ``bias`` is the log-odds that a document is toxic without such a sentence; it counts once a document.
+    """
 
     weights: np.ndarray
     bias: float
 
 
+def _evidence(sums: np.ndarray) -> np.ndarray:
+    """What each sentence, by the sum of its weights, takes from the log-probability that its document is clean."""
+    return np.maximum(np.logaddexp(0, sums + PLAIN_ODDS) - np.logaddexp(0, PLAIN_ODDS), 0)
+
+
+def _chance(odds: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per word its hashed features (a column for each kind) and sentence; per sentence its row and start byte."""
     lower = _LOWER[data]
@@ -126,19 +141,16 @@ def fit_sentence_model(
     feature, at = (np.concatenate(x) for x in zip(*pairs))
     names, feature = np.unique(feature, return_inverse=True)
 
-    first = np.searchsorted(of, np.arange(len(rows)))
-    filled = np.bincount(of, minlength=len(rows)) > 0
     weights, bias = np.zeros(len(names)), -5.0
     speed, speed_bias, moment = np.full(len(names), 1e-8), 1e-8, np.zeros(len(names))
     for _ in range(steps):
-        odds = np.clip(np.bincount(at, weights[feature], len(of)) + bias, -30, 30)
-        q = 1 / (1 + np.exp(-odds))
-        clean = np.zeros(len(rows))
-        clean[filled] = np.add.reduceat(np.log1p(-np.minimum(q, 1 - 1e-12)), first[filled])
-        p = np.clip(-np.expm1(clean), 1e-9, 1.0)
-        slope = np.where(toxic == 1, -(1 - p) / p, 1.0)[of] * q
-        down = np.bincount(feature, slope[at], len(names)) / len(rows) + penalty * weights
-        down_bias = slope.sum() / len(rows)
+        sums = np.bincount(at, weights[feature], len(of))
+        total = np.logaddexp(0, bias) + np.bincount(of, _evidence(sums), len(rows))
+        p = np.clip(-np.expm1(-total), 1e-9, 1.0)
+        slope = np.where(toxic == 1, -(1 - p) / p, 1.0)
+        pull = slope[of] * _chance(sums + PLAIN_ODDS) * (sums >= 0)
+        down = np.bincount(feature, pull[at], len(names)) / len(rows) + penalty * weights
+        down_bias = slope.sum() * _chance(bias) / len(rows)
         moment = 0.9 * moment + 0.1 * down
         speed, speed_bias = 0.99 * speed + 0.01 * down**2, 0.99 * speed_bias + 0.01 * down_bias**2
         weights -= pace * moment / np.sqrt(speed + 1e-12)
@@ -152,8 +164,7 @@ def score_toxicity(documents: DataFrame, model: SentenceModel) -> DataFrame:
     """Add score (0 to 1), predicted (1 if score >= 0.5) and toxic_sentences to ``documents``.
 
     toxic_sentences lists the sentences that are toxic on their own, in order.
-    Null and empty texts hold no sentences and score as one sentence without
-    words.  Existing columns of these names are replaced.
+    Null and empty texts score as texts without suspicious words.  Existing columns of these names are replaced.
     """
     added = ("score", "predicted", "toxic_sentences")
     documents = documents.drop(*added)
@@ -166,13 +177,11 @@ def score_toxicity(documents: DataFrame, model: SentenceModel) -> DataFrame:
             scores, found = np.zeros(len(texts)), [[] for _ in range(len(texts))]
             for row, end, data, offsets in text_chunks(texts):
                 features, sentences, rows, starts = _features(data, offsets)
-                odds = fitted.bias + np.bincount(sentences, fitted.weights[features].sum(axis=1), len(rows))
-                q = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-                clean = np.bincount(rows, np.log1p(-np.minimum(q, 1 - 1e-12)), end - row)
-                clean[np.bincount(rows, minlength=end - row) == 0] = np.log1p(-1 / (1 + np.exp(-fitted.bias)))
-                scores[row:end] = np.clip(-np.expm1(clean), 0, 1)
+                evidence = _evidence(np.bincount(sentences, fitted.weights[features].sum(axis=1), len(rows)))
+                total = np.logaddexp(0, fitted.bias) + np.bincount(rows, np.where(evidence >= FAINT, evidence, 0), end - row)
+                scores[row:end] = np.clip(-np.expm1(-total), 0, 1)
                 ends = np.append(starts[1:], len(data))
-                for i in np.flatnonzero(q >= 0.5):
+                for i in np.flatnonzero(evidence >= np.log(2)):
                     text = data[starts[i] : min(ends[i], offsets[rows[i] + 1])].tobytes()
                     found[row + rows[i]].append(text.decode("utf-8", "replace").strip())
             yield pa.RecordBatch.from_arrays(

@@ -167,3 +167,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(len(r["toxic_sentences"]) == 1 and "er word" in r["toxic_sentences"][0] for r in found if r["toxic"] and r["predicted"])
     assert all(0 <= r["score"] < 0.5 for r in found if r["toxic"] is None)
     assert toxicity.score_toxicity(table.limit(0), toxicity.fit_sentence_model(table, table.limit(0).select("doc_id", "toxic"))).count() == 0
+
+
+def test_long_clean_texts_are_not_toxic(spark):
+    # Made-up words stand for insults.
+    rng = random.Random(5)
+    sentence = lambda: " ".join(f"word{rng.randrange(300)}" for _ in range(8)) + "."
+    insult = "you grumblefoo."
+    rows = [(i, " ".join([sentence() for _ in range(6)] + [insult] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_sentence_model(table, table)
+    long = " ".join(sentence() for _ in range(50_000))
+    texts = spark.createDataFrame([(1, long), (2, f"{long} {insult}")], "doc_id long, text string")
+    found = {r["doc_id"]: (r["predicted"], r["toxic_sentences"]) for r in toxicity.score_toxicity(texts, model).collect()}
+    assert found == {1: (0, []), 2: (1, [insult])}
