@@ -4,7 +4,7 @@ A fingerprint is a sum of wide vectors, one for each paragraph, modulo powers
 of two.  Its first part (eight 64-bit lanes hashed from the whole paragraph)
 decides equality: equal multisets of paragraphs have equal sums in any order,
 and different ones collide with negligible chance.  Its second part (256 lanes
-of one byte, where each run of three words in the paragraph adds or takes one)
+of 32 bits, where each run of three words in the paragraph adds or takes one)
 shows likeness: the cosine of two such parts estimates the share of three-word
 runs in common.  Both parts add up, so inserting or deleting a paragraph needs
 that paragraph alone.
@@ -21,7 +21,7 @@ from featureworks.llm.words import SPACE, lines, mix, span_hashes, spans, text_c
 
 EXACT_LANES, LIKENESS_LANES, RUN = 8, 256, 3
 _EXACT = 8 * EXACT_LANES
-WIDTH = _EXACT + LIKENESS_LANES  # bytes of a fingerprint
+WIDTH = _EXACT + 4 * LIKENESS_LANES  # bytes of a fingerprint
 _SEEDS = mix(np.arange(1, EXACT_LANES + 1, dtype=np.uint64))
 
 
@@ -48,21 +48,22 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         at = (np.searchsorted(edges, of, side="right") - 1) * LIKENESS_LANES + (runs >> np.uint64(56)).astype(np.int64)
         sums = np.bincount(at, np.where(runs & np.uint64(1), 1.0, -1.0), (end - row) * LIKENESS_LANES)
         out[row:end, :_EXACT] = exact.view(np.uint8).reshape(end - row, -1)
-        out[row:end, _EXACT:] = sums.astype(np.int64).astype(np.uint8).reshape(end - row, -1)
+        out[row:end, _EXACT:] = sums.astype("<i4").view(np.uint8).reshape(end - row, -1)
     return out
 
 
 def combined(left: np.ndarray, right: np.ndarray, sign: int = 1) -> np.ndarray:
     """Fingerprints after inserting (or, with sign -1, deleting) the paragraphs that ``right`` stands for."""
-    exact = [x[:, :_EXACT].copy().view("<u8") for x in (left, right)]
-    exact_sum = exact[0] + exact[1] if sign > 0 else exact[0] - exact[1]
-    rest = left[:, _EXACT:] + right[:, _EXACT:] if sign > 0 else left[:, _EXACT:] - right[:, _EXACT:]
-    return np.concatenate([exact_sum.view(np.uint8).reshape(len(left), -1), rest], axis=1)
+    parts = []
+    for columns, lane in ((slice(0, _EXACT), "<u8"), (slice(_EXACT, WIDTH), "<u4")):
+        a, b = (x[:, columns].copy().view(lane) for x in (left, right))
+        parts.append((a + b if sign > 0 else a - b).view(np.uint8).reshape(len(left), -1))
+    return np.concatenate(parts, axis=1)
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How alike the texts behind two fingerprints are, from 0 to 1; equal fingerprints give 1."""
-    a, b = (x[:, _EXACT:].copy().view(np.int8).astype(np.float64) for x in (left, right))
+    a, b = (x[:, _EXACT:].copy().view("<i4").astype(np.float64) for x in (left, right))
     norm = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     cosine = np.divide((a * b).sum(axis=1), norm, out=np.zeros(len(a)), where=norm > 0)
     return np.where((left == right).all(axis=1), 1.0, np.clip(cosine, 0.0, 1.0))

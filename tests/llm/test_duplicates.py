@@ -149,6 +149,15 @@ def test_fingerprints_add_up(spark):
     assert found[1]["shrunk"] and found[1]["grown"]
 
 
+@pytest.mark.parametrize("times", [100, 130, 256, 700])
+def test_likeness_of_texts_that_repeat_a_phrase(spark, times):
+    text = "again and again " * times
+    table = spark.createDataFrame([(text, text + "then it ends", "again and again " * 50)], "a string, b string, c string")
+    prints = table.select(*[fingerprints.fingerprint(c).alias(c) for c in table.columns])
+    row = prints.select(fingerprints.similarity("a", "b").alias("longer"), fingerprints.similarity("a", "c").alias("shorter")).first()
+    assert row["longer"] > 0.99 and row["shorter"] > 0.99
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up words stand for insults; each toxic text has one such sentence.
     rng = random.Random(2)
