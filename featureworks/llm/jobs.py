@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.llm import decontamination, jaccard_join, line_dedup, packing, secrets, substring_dedup, toxicity
+from featureworks.llm import byte_language, decontamination, jaccard_join, line_dedup, packing, secrets, substring_dedup, toxicity
 from featureworks.sources.tables import Location, read_table
 
 TOKENIZER = "word_bpe_49k.json"  # in the folder named by TOKENIZER_DIR
@@ -63,3 +63,11 @@ def deduplicated_passages(spark: SparkSession, tables: Location) -> DataFrame:
     """Word counts and a digest of every document after removing passages that an earlier one holds."""
     cleaned = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables: Location) -> DataFrame:
+    """Language of every document, from a byte network fitted outside the held-out fifth."""
+    documents = read_table(spark, tables, "documents")
+    network = byte_language.fit_byte_network(documents.where(~held_out()))
+    identified = byte_language.identify_language(documents.select("doc_id", "text"), network)
+    return identified.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")
