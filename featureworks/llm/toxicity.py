@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from featureworks.llm.words import SPACE, mix, span_hashes, spans, text_chunks
+from featureworks.session import materialize
 
 BUCKETS = 1 << 20  # hashed features
 PREFIX_BYTES = (4, 5, 6)  # lengths of the word beginnings used as features
@@ -48,8 +49,9 @@ class SentenceModel:
 
 
 def _evidence(sums: np.ndarray) -> np.ndarray:
-    """What each sentence, by the sum of its weights, takes from the log-probability that its document is clean."""
-    return np.maximum(np.logaddexp(0, sums + PLAIN_ODDS) - np.logaddexp(0, PLAIN_ODDS), 0)
+    """What each sentence, by the sum of its weights, takes from the log-probability that its document is clean; traces under FAINT count as none."""
+    evidence = np.logaddexp(0, sums + PLAIN_ODDS) - np.logaddexp(0, PLAIN_ODDS)
+    return np.where(evidence >= FAINT, evidence, 0.0)
 
 
 def _chance(odds: np.ndarray | float) -> np.ndarray | float:
@@ -77,28 +79,57 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return features, np.cumsum(new) - 1, rows[new], starts[new]
 
 
-def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> list:
-    """Features of up to ``per_class`` labelled documents of each class, chosen by a hash of their id."""
-    labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, np.ndarray]:
+    """Distinct texts (toxic, text) of up to ``per_class`` labelled documents of each class, chosen by a hash of their id; both classes' sizes."""
+    labelled = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     chosen = None
     for value in (0, 1):
         some = labelled.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         chosen = some if chosen is None else chosen.union(some)
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
+    return materialize(texts), np.array([sizes.get(value, 0) for value in (0, 1)])
+
+
+def _telling_features(texts: DataFrame, number: np.ndarray) -> np.ndarray:
+    """Features clearly more frequent in toxic texts than in clean ones; ``number`` counts the texts of each class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS), dtype=np.int64)
+        for batch in batches:
+            for row, end, data, offsets in text_chunks(batch.column(1)):
+                features, sentences, rows, _ = _features(data, offsets)
+                held = np.unique(np.repeat(rows[sentences] if len(rows) else sentences, features.shape[1]) * BUCKETS + features.ravel())
+                toxic = batch.column(0).slice(row, end - row).to_numpy()[held // BUCKETS]
+                for value in (0, 1):
+                    seen[value] += np.bincount(held[toxic == value] % BUCKETS, minlength=BUCKETS)
+        found = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[0, found]), pa.array(seen[1, found])], names=["feature", "clean", "toxic"])
+
+    seen = texts.mapInArrow(count, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    clean, toxic = (int(n) for n in number)
+    overall = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    error = F.sqrt(overall * (1 - overall) * (1 / clean + 1 / toxic)) + 1e-12
+    telling = seen.where((F.col("toxic") / toxic - F.col("clean") / clean) / error >= LEAST_SCORE)
+    return np.array(sorted(r["feature"] for r in telling.select("feature").collect()), dtype=np.int64)
+
+
+def _occurrences(texts: DataFrame, names: np.ndarray) -> list:
+    """For each text, where the features ``names`` occur: their places in ``names`` and their sentences."""
+    place = np.full(BUCKETS, -1, dtype=np.int32)
+    place[names] = np.arange(len(names))
+    shared = texts.sparkSession.sparkContext.broadcast(place)  # a table of fixed size
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_chunks(batch.column(1)):
-                features, sentences, sentence_rows, _ = _features(data, offsets)
-                edges = np.searchsorted(sentence_rows[sentences] if len(sentences) else sentences, np.arange(end - row + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(row, end - row).cast(pa.int32()),
-                        pa.array([features[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-                        pa.array([sentences[a:b].astype(np.int32).tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
-                    ],
-                    names=["toxic", "features", "sentences"],
-                )
+                features, sentences, rows, _ = _features(data, offsets)
+                places = shared.value[features]
+                word, kind = np.nonzero(places >= 0)
+                found, at = places[word, kind], sentences[word].astype(np.int32)
+                edges = np.searchsorted(rows[at] if len(at) else at, np.arange(end - row + 1))
+                columns = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in (found, at - (at[0] if len(at) else 0))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *columns], names=["toxic", "features", "sentences"])
 
     return texts.mapInArrow(extract, "toxic int, features binary, sentences binary").collect()
 
@@ -109,37 +140,28 @@ def fit_sentence_model(
     """Learn from the ``toxic`` column of ``labels`` (doc_id, toxic) which sentences make a document toxic.
 
     Training reads at most ``per_class`` documents of each class and runs
-    gradient steps on them.  Copies of a text count once, and only features that
+    gradient steps on them; each class weighs as much as it does among all
+    labelled documents, so scores mean the same at every size.  Copies of a text count once, and only features that
     are clearly more frequent in toxic documents (LEAST_SCORE) take part, so the
     model does not learn single documents by heart.  Unlabelled documents and null labels are not used; a document
     labelled more than once counts as toxic if any label says so.  Without
     examples of both classes every document scores the share of toxic ones.
     """
-    distinct = {(r["toxic"], bytes(r["features"])): r for r in _sample(documents, labels, per_class)}
-    rows = [distinct[k] for k in sorted(distinct)]
-    toxic = np.array([r["toxic"] for r in rows], dtype=np.float64)
-    if not len(rows) or toxic.min() == toxic.max():
-        share = min(max(float(toxic.mean()) if len(rows) else 0.0, 1e-6), 1 - 1e-6)
+    texts, sizes = _sample(documents, labels, per_class)
+    counts = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    number = np.array([counts.get(value, 0) for value in (0, 1)])
+    if not number.all():
+        share = min(max(number[1] / max(number.sum(), 1), 1e-6), 1 - 1e-6)
         return SentenceModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
-    counts = np.array([len(r["features"]) // (4 * (1 + len(PREFIX_BYTES))) for r in rows])
-    document = np.repeat(np.arange(len(rows)), counts)
-    features = np.frombuffer(b"".join(r["features"] for r in rows), np.int32).reshape(len(document), -1)
-    own = np.frombuffer(b"".join(r["sentences"] for r in rows), np.int32)
+    names = _telling_features(texts, number)
+    rows = sorted((r["toxic"], bytes(r["features"]), bytes(r["sentences"])) for r in _occurrences(texts, names))
+    toxic = np.array([r[0] for r in rows], dtype=np.float64)
+    weight = (sizes / sizes.sum() / (number / number.sum()))[toxic.astype(int)]
+    document = np.repeat(np.arange(len(rows)), [len(r[1]) // 4 for r in rows])
+    feature, own = (np.frombuffer(b"".join(r[i] for r in rows), np.int32) for i in (1, 2))
     new = np.ones(len(own), dtype=bool)
     new[1:] = (own[1:] != own[:-1]) | (document[1:] != document[:-1])
-    sentence, of = np.cumsum(new) - 1, document[new]
-
-    seen = np.zeros((2, BUCKETS))  # documents of each class that hold a feature
-    edges = np.concatenate([[0], np.cumsum(counts)])
-    for label, a, b in zip(toxic.astype(int), edges, edges[1:]):
-        seen[label, np.unique(features[a:b])] += 1
-    number = np.array([(toxic == 0).sum(), (toxic == 1).sum()])
-    overall = seen.sum(axis=0) / number.sum()
-    error = np.sqrt(overall * (1 - overall) * (1 / number).sum()) + 1e-12
-    common = (seen[1] / number[1] - seen[0] / number[0]) / error >= LEAST_SCORE
-    pairs = [(f[k := common[f]], sentence[k]) for f in features.T]
-    feature, at = (np.concatenate(x) for x in zip(*pairs))
-    names, feature = np.unique(feature, return_inverse=True)
+    at, of = np.cumsum(new) - 1, document[new]
 
     weights, bias = np.zeros(len(names)), -5.0
     speed, speed_bias, moment = np.full(len(names), 1e-8), 1e-8, np.zeros(len(names))
@@ -147,7 +169,7 @@ def fit_sentence_model(
         sums = np.bincount(at, weights[feature], len(of))
         total = np.logaddexp(0, bias) + np.bincount(of, _evidence(sums), len(rows))
         p = np.clip(-np.expm1(-total), 1e-9, 1.0)
-        slope = np.where(toxic == 1, -(1 - p) / p, 1.0)
+        slope = weight * np.where(toxic == 1, -(1 - p) / p, 1.0)
         pull = slope[of] * _chance(sums + PLAIN_ODDS) * (sums >= 0)
         down = np.bincount(feature, pull[at], len(names)) / len(rows) + penalty * weights
         down_bias = slope.sum() * _chance(bias) / len(rows)
@@ -178,7 +200,7 @@ def score_toxicity(documents: DataFrame, model: SentenceModel) -> DataFrame:
             for row, end, data, offsets in text_chunks(texts):
                 features, sentences, rows, starts = _features(data, offsets)
                 evidence = _evidence(np.bincount(sentences, fitted.weights[features].sum(axis=1), len(rows)))
-                total = np.logaddexp(0, fitted.bias) + np.bincount(rows, np.where(evidence >= FAINT, evidence, 0), end - row)
+                total = np.logaddexp(0, fitted.bias) + np.bincount(rows, evidence, end - row)
                 scores[row:end] = np.clip(-np.expm1(-total), 0, 1)
                 ends = np.append(starts[1:], len(data))
                 for i in np.flatnonzero(evidence >= np.log(2)):
