@@ -13,7 +13,7 @@ from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
 
-_MODULES = ["corpus", "examples", "ingest", "scores", "linear", "svm", "bayes", "trees", "word_vectors", "streams"]
+_MODULES = ["corpus", "examples", "ingest", "text_files", "scores", "linear", "svm", "bayes", "trees", "word_vectors", "streams"]
 
 
 def reference_sql(name: str) -> str | None:

@@ -8,9 +8,11 @@ and de-duplicate the small rows, so the shuffle never carries the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featureworks.operators.joins import broadcast_if_small
+from featureworks.session import materialize
 from featureworks.sources.tables import Location, read_table
 
 CORPUS_COLUMNS = ["line_id", "file_path", "line_no", "text", "file_modified_at", "ingested_at"]
@@ -24,6 +26,35 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
+def read_numbered_lines(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """(file_path, line_no, text): every line of the text files at ``path`` with its 1-based number in its file.
+
+    Lines break at LF, CR and CRLF; a break at the end of a file starts no
+    further line, and a byte order mark at its start is not text.  ``name`` is a partition column of the folder
+    (``name=value/``) that holds the path to report; by default that is the file's own location.
+
+    Large files are read in several splits at once.  Each split counts its own
+    lines, and a running sum over a file's splits tells each one how many lines
+    come before it.  The lines are written to the shared checkpoint folder in
+    between, since a second read could split the files elsewhere.
+    """
+    reader = spark.read.schema(f"value string, `{name}` string") if name else spark.read
+    where = F.col("_metadata")
+    rows = reader.text(path).select(
+        where["file_path"].alias("_file"),
+        where["file_block_start"].alias("_split"),
+        (F.col(name) if name else where["file_path"]).alias("file_path"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("text"),
+    )
+    lines = materialize(rows)
+    splits = lines.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("_file", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = lines.join(broadcast_if_small(starts), ["_file", "_split"])
+    return numbered.select("file_path", (F.col("_place") + F.col("_shift")).alias("line_no"), "text")
+
+
 def corpus_table(spark: SparkSession, location: Location) -> DataFrame:
     """The raw ``corpus_lines`` table, repeated deliveries included."""
     return read_table(spark, location, "corpus_lines")
