@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators.bayes import fit_multinomial_nb, model_table, predict_multinomial_nb
-from featureworks.operators.linear import fit_svm, least_squares_exact, least_squares_gd, least_squares_stats
+from featureworks.operators.linear import fit_svm, least_squares_exact, least_squares_gd, least_squares_stats, least_squares_triangles
 from featureworks.operators.metrics import area_under_roc, evaluate, roc_curve
 from featureworks.operators.ordered import running_totals, with_block
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
@@ -81,7 +81,7 @@ def test_least_squares_gradient_steps(spark):
     assert np.allclose(least_squares_gd(st, 1), [2.666667, 3.333333], atol=1e-6)
     assert np.allclose(least_squares_gd(st, 2), [0.466779, 1.290580], atol=1e-6)
     assert np.allclose(least_squares_gd(st, 100), [1.0, 2.0], atol=1e-6)
-    assert np.allclose(least_squares_exact(st), [1.0, 2.0])
+    assert np.allclose(least_squares_exact(least_squares_triangles(df, 2)[None]), [1.0, 2.0])
 
 
 def test_least_squares_stats_match_matrix_products(spark):
@@ -108,20 +108,33 @@ def test_least_squares_stats_match_matrix_products(spark):
 
 def test_normal_equation_not_unique(spark):
     df = spark.createDataFrame([(1.0, [1.0, 2.0]), (2.0, [2.0, 4.0])], "label double, features array<double>")
-    assert least_squares_exact(least_squares_stats(df, 2)[None]) is None
+    assert least_squares_exact(least_squares_triangles(df, 2)[None]) is None
 
 
 def test_normal_equation_with_features_of_unlike_scale(spark):
     rows = [(1e5 * a * 2 + 1e-4 * b * 3, [1e5 * a, 1e-4 * b]) for a, b in [(1.0, 0.5), (0.3, -1.0), (-0.7, 0.2), (0.1, 0.9)]]
     df = spark.createDataFrame(rows, "label double, features array<double>")
-    assert np.allclose(least_squares_exact(least_squares_stats(df, 2)[None]), [2.0, 3.0], rtol=1e-3)
+    assert np.allclose(least_squares_exact(least_squares_triangles(df, 2)[None]), [2.0, 3.0], rtol=1e-3)
+
+
+def test_normal_equation_keeps_nearly_constant_features(spark):
+    rng = np.random.default_rng(4)
+    time = 1.7e9 + rng.integers(0, 60, 300)  # beside the constant 1 its products alone have no full rank
+    rows = [(float(2.0 + 3.0 * (t - 1.7e9)), [1.0, float(t)], int(i % 3 == 0)) for i, t in enumerate(time)]
+    df = spark.createDataFrame(rows, "label double, features array<double>, g int").repartition(5)
+    w = least_squares_exact(least_squares_triangles(df, 2)[None])
+    assert np.allclose(w, [2.0 - 3.0 * 1.7e9, 3.0], rtol=1e-6)
+    assert np.linalg.matrix_rank(least_squares_stats(df, 2)[None].gram) == 1
+    grouped = least_squares_triangles(df, 4, by="g")  # wider than the rows: the rest is zeros
+    assert all(np.allclose(least_squares_exact(r, 2), w, rtol=1e-6) and least_squares_exact(r) is None for r in grouped.values())
+    assert len(grouped) == 2 and not least_squares_triangles(df.limit(0), 2)
 
 
 def test_least_squares_of_600_features(spark):
     rng = np.random.default_rng(5)
     x, w = rng.normal(size=(900, 600)), rng.normal(size=600)
     df = spark.createDataFrame([(float(y), r.tolist()) for y, r in zip(x @ w, x)], "label double, features array<double>")
-    assert np.allclose(least_squares_exact(least_squares_stats(df, 600)[None]), w, atol=1e-6)
+    assert np.allclose(least_squares_exact(least_squares_triangles(df, 600)[None]), w, atol=1e-6)
 
 
 def test_distributed_steps_equal_steps_on_statistics(spark, sf001):
