@@ -20,11 +20,17 @@ the only model parameters that reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.operators.joins import join_spread
+from featureworks.session import materialize
+
 # Largest (class, feature) table broadcast to every task.
 BROADCAST_MODEL_LIMIT = 1 << 22
 
@@ -120,3 +126,50 @@ def predict_multinomial_nb(entries: DataFrame, ids: DataFrame, model: NaiveBayes
     best = F.greatest(*scores) if len(scores) > 1 else scores[0]
     labels = F.array(*[F.lit(x) for x in model.labels])
     return j.withColumn("prediction", F.element_at(labels, (1 - best["neg_k"]).cast("int"))).drop("_total", "_seen")
+
+
+def cross_validated_predictions(entries: DataFrame, rows: DataFrame, num_features: int, smoothings: Sequence[float]) -> DataFrame:
+    """Add ``predictions`` to ``rows``: for each smoothing value, the class predicted by the model of all other folds.
+
+    ``rows`` is (id, label, fold) and ``entries`` (id, label, fold, feature, value); both are read several times.
+    Every feature's sums are counted once per class and fold.  A fold's model is
+    the total less the fold's own part, so no model is fitted twice, and all
+    smoothing values are scored in the same pass.  Ties go to the smaller label;
+    a row whose other folds are empty gets null.
+    """
+    sizes = {(r["fold"], r["label"]): r["n"] for r in rows.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    folds, labels = sorted({f for f, _ in sizes}), sorted({label for _, label in sizes})
+    if len(folds) < 2:
+        return rows.withColumn("predictions", F.array_repeat(F.lit(None).cast(rows.schema["label"].dataType), len(smoothings)))
+    sums = {(r["fold"], r["label"]): r["s"] for r in entries.groupBy("fold", "label").agg(F.sum("value").alias("s")).collect()}
+
+    def of(fold, label) -> Column:
+        return (F.col("fold") == F.lit(fold)) & (F.col("label") == F.lit(label))
+
+    own = F.array(*[F.array(*[F.coalesce(F.sum(F.when(of(f, c), F.col("value"))), F.lit(0.0)) for c in labels]) for f in folds])
+    features = materialize(entries.groupBy("feature").agg(own.alias("own"), F.count(F.lit(1)).alias("n")))
+    total = F.array(*[reduce(add, [F.col("own")[f][c] for f in range(len(folds))]) for c in range(len(labels))])
+    place = F.create_map(*[v for i, f in enumerate(folds) for v in (F.lit(f), F.lit(i))])
+    joined = join_spread(entries.select("id", "feature", "value", place[F.col("fold")].alias("f")), features.withColumn("total", total), "feature", "n")
+    joined = joined.select("id", "value", *[(F.col("total")[c] - F.col("own")[F.col("f")][c]).alias(f"c{c}") for c in range(len(labels))])
+    pairs = [(s, c) for s in range(len(smoothings)) for c in range(len(labels))]
+    scores = [F.sum(F.col("value") * F.log(F.col(f"c{c}") + smoothings[s])).alias(f"s{s}_{c}") for s, c in pairs]
+    seen = rows.join(joined.groupBy("id").agg(F.sum("value").alias("_sum"), *scores), "id", "left")
+
+    def best(s: int) -> Column:
+        """The best label for smoothing value ``s``, by the row's fold."""
+        expression, smooth = F.lit(None), float(smoothings[s])
+        for fold in folds:
+            others = {c: sum(n for (f, label), n in sizes.items() if f != fold and label == c) for c in labels}
+            known = [c for c in labels if others[c]]
+            options = []
+            for c in known:
+                size = sum(v for (f, label), v in sums.items() if f != fold and label == c) + num_features * smooth
+                prior = math.log((others[c] + smooth) / (sum(others.values()) + len(known) * smooth))
+                evidence = F.coalesce(F.col(f"s{s}_{labels.index(c)}") - F.col("_sum") * math.log(size), F.lit(0.0))
+                options.append(F.struct((evidence + prior).alias("score"), F.lit(-labels.index(c)).alias("place")))
+            top = F.greatest(*options) if len(options) > 1 else options[0]
+            expression = F.when(F.col("fold") == F.lit(fold), top["place"]).otherwise(expression)
+        return F.get(F.array(*[F.lit(c) for c in labels]), -expression)
+
+    return seen.select(*rows.columns, F.array(*[best(s) for s in range(len(smoothings))]).alias("predictions"))

@@ -49,3 +49,15 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     generator's output stay above it.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def join_spread(left: DataFrame, table: DataFrame, key: str, rows: str, parts: int = 10_000) -> DataFrame:
+    """Join ``left`` with ``table`` (one row per ``key``) so that no key's rows meet in one task when they are many.
+
+    ``rows`` is the table's column with the number of ``left`` rows per key.
+    Keys with more than a share of 1/parts of all rows, fewer than ``parts`` by
+    that definition, are broadcast; all others are shuffled.
+    """
+    least = F.lit((table.agg(F.sum(rows)).first()[0] or 0) / parts)
+    frequent, others = (table.where(c).drop(rows) for c in (F.col(rows) > least, F.col(rows) <= least))
+    return left.join(F.broadcast(frequent), key).unionByName(left.join(others, key))

@@ -10,8 +10,10 @@ model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,3 +156,77 @@ def roc_curve(df: DataFrame, group: str = "model_name", score: str = "score", la
     )
     start = totals.select(group, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return pts.unionByName(start)
+
+
+def binary_score_counts(df: DataFrame, group: str = "model_name", score: str = "score", label: str = "label") -> DataFrame:
+    """(group, score, pos, neg) per distinct score, for groups whose labels are both 0 and 1 and nothing else.
+
+    Rows with a null or NaN score or a null label are left out first.  The counts are materialized.
+    """
+    scored = df.filter(F.col(score).isNotNull() & ~F.isnan(score) & F.col(label).isNotNull())
+    counts = materialize(_score_counts(scored, group, score, label))
+    totals = _class_totals(counts, group).filter("n_pos > 0 and n_neg > 0 and binary")
+    return counts.join(totals, group, "left_semi").select(group, (F.col(score) + 0.0).alias(score), "pos", "neg")
+
+
+def best_f1_threshold(counts: DataFrame, group: str = "model_name", score: str = "score") -> DataFrame:
+    """(group, threshold, precision, recall, f1): the score from which calling rows positive gives the best F1, ties to the highest.
+
+    ``counts`` is (group, score, pos, neg) with one row per distinct score.
+    """
+    totals = counts.groupBy(group).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    ranked = join_null_safe(running_totals(counts, group, score, ["pos", "neg"]), totals, [group])
+    found, called = F.col("n_pos") - F.col("pos_below"), F.col("n_pos") + F.col("n_neg") - F.col("pos_below") - F.col("neg_below")
+    at = F.struct(
+        (2 * found / (called + F.col("n_pos"))).alias("f1"),
+        F.col(score).alias("threshold"),
+        (found / called).alias("precision"),
+        (found / F.col("n_pos")).alias("recall"),
+    )
+    best = ranked.groupBy(group).agg(F.max(at).alias("best"))
+    return best.select(group, "best.threshold", "best.precision", "best.recall", "best.f1")
+
+
+def paired_outcomes(outcomes: DataFrame, group: str = "model_name", item: str = "example_id", right: str = "right") -> DataFrame:
+    """(group_a, group_b, n, only_a, only_b) for every two groups that share an item, a being the smaller name.
+
+    ``outcomes`` has one row per group and item, with a boolean ``right``.  The
+    rows of an item become one line of a matrix with a column for each group, and
+    its products count all pairs at once, so no row per pair of outcomes is made.
+    """
+    names = sorted(r[0] for r in outcomes.select(group).distinct().collect())  # a catalog of models
+    place = F.create_map(*[v for i, name in enumerate(names) for v in (F.lit(name), F.lit(i))]) if names else F.lit(None).cast("map<string,int>")
+    signed = F.when(F.col(right), F.element_at(place, F.col(group)) + 1).otherwise(-F.element_at(place, F.col(group)) - 1)
+    lines = outcomes.groupBy(item).agg(F.collect_list(signed.cast("int")).alias("line")).select("line")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3, len(names), len(names)))
+        for batch in batches:
+            signs = batch.column(0).flatten().to_numpy()
+            row = np.repeat(np.arange(len(batch)), batch.column(0).value_lengths().to_numpy())
+            good, bad = np.zeros((2, len(batch), len(names)))
+            good[row[signs > 0], signs[signs > 0] - 1] = 1
+            bad[row[signs < 0], -signs[signs < 0] - 1] = 1
+            total += [(good + bad).T @ (good + bad), good.T @ bad, bad.T @ good]
+        a, b = np.nonzero(np.triu(total[0], 1))
+        counts = [pa.array(t[a, b].astype(np.int64)) for t in total]
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *counts], names=["a", "b", "n", "only_a", "only_b"])
+
+    pairs = lines.mapInArrow(count, "a long, b long, n long, only_a long, only_b long").groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "only_a", "only_b")]
+    )
+    name = F.array(*[F.lit(n) for n in names]).cast("array<string>")
+    return pairs.select(
+        F.get(name, F.col("a").cast("int")).alias(f"{group}_a"), F.get(name, F.col("b").cast("int")).alias(f"{group}_b"), "n", "only_a", "only_b"
+    )
+
+
+def distribution_distance(counts: DataFrame, group: str, score: str, left: str, right: str) -> DataFrame:
+    """(group, distance): the largest difference between two cumulative distributions over the same scores.
+
+    ``counts`` has one row per group and distinct score, with the rows of either distribution there.
+    """
+    totals = counts.groupBy(group).agg(F.sum(left).alias("_left"), F.sum(right).alias("_right"))
+    ranked = join_null_safe(running_totals(counts, group, score, [left, right]), totals, [group])
+    a, b = ((F.col(f"{c}_below") + F.col(c)) / F.col(t) for c, t in ((left, "_left"), (right, "_right")))
+    return ranked.groupBy(group).agg(F.max(F.abs(a - b)).alias("distance"))

@@ -8,17 +8,20 @@ one side), so they need no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.keys import in_keyed_sample
+from featureworks.functions.keys import in_keyed_sample, keyed_unit_hash
 from featureworks.functions.text import DEFAULT_NUM_FEATURES, as_document, tokenize
 from featureworks.functions.vectors import has_nan
-from featureworks.operators.bayes import fit_multinomial_nb, model_table, predict_multinomial_nb
+from featureworks.operators.bayes import cross_validated_predictions, fit_multinomial_nb, model_table, predict_multinomial_nb
 from featureworks.operators.text import fit_idf, hashing_tf, idf_of_unseen, tfidf
 from featureworks.operators.vectors import vector_entries
 from featureworks.plans.corpus import consolidate_line_labels
 from featureworks.plans.examples import split_examples
+from featureworks.session import materialize
 from featureworks.sources.tables import Location, read_table
 from featureworks.sources.text import corpus_documents
 
@@ -85,6 +88,30 @@ def naive_bayes_accuracy(
         entries.unpersist()
 
 
+def naive_bayes_cross_validation(
+    spark: SparkSession,
+    location: Location,
+    smoothings: Sequence[float] = (0.01, 0.1, 1.0, 10.0),
+    folds: int = 5,
+    num_features: int = DEFAULT_NUM_FEATURES,
+    seed: int = 11,
+) -> DataFrame:
+    """(smoothing, n, accuracy, best): the topic classifier's cross-validated accuracy at several smoothing values."""
+    labels = consolidate_line_labels(spark, location).select(F.col("line_id").alias("id"), "label")
+    docs = corpus_documents(spark, location).select(F.col("line_id").alias("id"), "text").join(labels, "id")
+    docs = docs.withColumn("fold", F.pmod(keyed_unit_hash("id", seed), F.lit(folds)).cast("int"))
+    rows = materialize(docs.select("id", "label", "fold"))
+    tokens = docs.select("id", "label", "fold", tokenize(as_document(F.col("text"))).alias("tokens"))
+    tf = hashing_tf(tokens, ["id", "label", "fold"], num_features=num_features)
+    entries = materialize(tf.withColumnsRenamed({"bucket": "feature", "tf": "value"}))
+    predicted = cross_validated_predictions(entries, rows, num_features, smoothings)
+    right = [F.count_if(F.col("predictions")[i] == F.col("label")).alias(str(i)) for i in range(len(smoothings))]
+    counts = predicted.agg(F.count(F.lit(1)).alias("n"), *right).first()
+    n, found = counts["n"], [(counts[str(i)], s) for i, s in enumerate(smoothings)]
+    result = [(float(s), n, hits / n if n else None, bool(n) and (hits, s) == max(found)) for hits, s in found]
+    return spark.createDataFrame(result, "smoothing double, n bigint, accuracy double, best boolean")
+
+
 def glyph_naive_bayes_accuracy(spark: SparkSession, location: Location, dataset: str = "pixel_glyphs", smoothing: float = 1.0) -> DataFrame:
     """(n_train, n_test, accuracy): ten-class glyph recognition from stored pixel intensities."""
     train, test = split_examples(spark, location)
@@ -143,6 +170,7 @@ JOBS = [
     "naive_bayes_model",
     "naive_bayes_predictions",
     "naive_bayes_accuracy",
+    "naive_bayes_cross_validation",
     "glyph_naive_bayes_accuracy",
     "language_id_naive_bayes",
 ]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.text import DEFAULT_NUM_FEATURES, as_document, hash_bucket, non_empty, split_lines, tokenize, utf16_sort_key
+from featureworks.operators.joins import evaluate_once
 from featureworks.operators.text import (
     explode_elements,
     explode_lines,
@@ -29,7 +30,7 @@ from featureworks.operators.text import (
     token_counts,
     unpivot_counts,
 )
-from featureworks.session import complete_versions, work_dir
+from featureworks.session import complete_versions, materialize, work_dir
 from featureworks.sources.tables import Location, read_table
 from featureworks.sources.text import CORPUS_COLUMNS, corpus_documents, corpus_table, distinct_lines
 
@@ -155,6 +156,25 @@ def top_tokens(spark: SparkSession, location: Location, k: int = 100) -> DataFra
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "token", "n")
 
 
+def phrase_candidates(spark: SparkSession, location: Location, min_count: int = 5) -> DataFrame:
+    """(first, second, n, lift): neighbouring words of a line that occur together more often than chance.
+
+    lift is n times the number of all words, by the product of both words' own counts.
+    """
+    lines = explode_lines(corpus_documents(spark, location), ["line_id"]).select(non_empty(tokenize("line")).alias("words"))
+    lines = evaluate_once(lines)
+    counts = materialize(explode_elements(lines, [], F.col("words"), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    neighbours = F.arrays_zip(
+        F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))).alias("first"), F.slice("words", 2, F.size("words")).alias("second")
+    )
+    pairs = lines.select(F.inline(neighbours)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    for place in ("first", "second"):
+        pairs = pairs.join(counts.select(F.col("word").alias(place), F.col("n").alias(f"n_{place}")), place)
+    lift = F.col("n") * F.lit(float(total)) / (F.col("n_first").cast("double") * F.col("n_second"))
+    return pairs.select("first", "second", "n", lift.alias("lift")).where("lift > 1")
+
+
 def top_tfidf_terms(spark: SparkSession, location: Location, k: int = 5) -> DataFrame:
     """(line_id, rank, token, score): each document's ``k`` tokens with the highest token-level TF-IDF."""
     counts = token_counts(document_tokens(spark, location), ["line_id"])
@@ -265,6 +285,7 @@ JOBS = [
     "word_vocabulary",
     "top_tokens",
     "top_tfidf_terms",
+    "phrase_candidates",
     "hash_bucket_collisions",
     "duplicate_texts",
     "approx_distinct_tokens",

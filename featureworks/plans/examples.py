@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featureworks.operators.joins import evaluate_once
+from featureworks.functions.vectors import has_nan
+from featureworks.operators.joins import broadcast_if_small, evaluate_once
 from featureworks.operators.ordered import running_totals
 from featureworks.operators.sampling import keyed_sample as _keyed_sample
 from featureworks.operators.sampling import subtract_content
@@ -24,6 +25,7 @@ from featureworks.operators.vectors import (
     vector_entries,
     width_bound,
 )
+from featureworks.session import materialize
 from featureworks.sources.tables import Location, read_table
 
 EXAMPLE_COLUMNS = ["example_id", "dataset", "label", "size", "indices", "feature_values"]
@@ -128,6 +130,37 @@ def class_balance(spark: SparkSession, location: Location) -> DataFrame:
     return counts.select("dataset", "label", "n", (F.col("n") / F.sum("n").over(per_dataset)).alias("share"))
 
 
+def feature_label_association(spark: SparkSession, location: Location) -> DataFrame:
+    """(dataset, feature, feature_name, statistic, degrees_of_freedom): chi-square of each discrete feature and the label.
+
+    Only stored non-zero values are counted; a feature's zeros are what is left
+    of each label's examples.  The statistic is n (sum O^2 / (R C) - 1) over
+    pairs of a value with R examples and a label with C.
+    """
+    rows = distinct_examples(spark, location).where(F.col("label").isNotNull() & ~F.isnan("label") & ~has_nan("feature_values"))
+    rows = materialize(rows.select("dataset", (F.col("label") + 0.0).alias("label"), "indices", "feature_values"))
+    labels = materialize(rows.groupBy("dataset", "label").agg(F.count(F.lit(1)).alias("n_label")))
+    sizes = labels.groupBy("dataset").agg(F.sum("n_label").alias("n"), F.count(F.lit(1)).alias("n_labels"))
+    catalog = read_table(spark, location, "feature_catalog").where("kind <> 'numeric'")
+    catalog = catalog.select("dataset", F.col("feature_index").alias("feature"), "feature_name").distinct().join(broadcast_if_small(sizes), "dataset")
+    stored = vector_entries(rows, ["dataset", "label"]).where("value <> 0")
+    cells = stored.groupBy("dataset", "feature", "value", "label").agg(F.count(F.lit(1)).alias("o"))
+    cells = materialize(cells.join(catalog.select("dataset", "feature"), ["dataset", "feature"], "left_semi"))
+    held = cells.groupBy("dataset", "feature", "label").agg(F.sum("o").alias("held"))
+    zeros = catalog.select("dataset", "feature").join(labels, "dataset").join(held, ["dataset", "feature", "label"], "left")
+    zeros = zeros.select("dataset", "feature", F.lit(0.0).alias("value"), "label", (F.col("n_label") - F.coalesce("held", F.lit(0))).alias("o"))
+    every = cells.unionByName(zeros.where("o > 0")).join(labels, ["dataset", "label"])
+    values = every.groupBy("dataset", "feature", "value").agg(
+        (F.sum(F.col("o") * F.col("o") / F.col("n_label")) / F.sum("o")).alias("part")
+    )
+    features = values.groupBy("dataset", "feature").agg(F.sum("part").alias("parts"), F.count(F.lit(1)).alias("n_values"))
+    freedom = (F.col("n_values") - 1) * (F.col("n_labels") - 1)
+    statistic = F.when(freedom == 0, F.lit(0.0)).otherwise(F.greatest(F.col("n") * (F.col("parts") - 1), F.lit(0.0)))
+    return catalog.join(features, ["dataset", "feature"]).select(
+        "dataset", "feature", "feature_name", statistic.alias("statistic"), freedom.cast("bigint").alias("degrees_of_freedom")
+    )
+
+
 def feature_quantile_bins(spark: SparkSession, location: Location, grid: int = 1000) -> DataFrame:
     """(dataset, feature, q, value): approximate percentiles q = 1..99 of every feature, implicit zeros included.
 
@@ -253,6 +286,7 @@ JOBS = [
     "subtract_examples",
     "keyed_train_test_split",
     "class_balance",
+    "feature_label_association",
     "feature_quantile_bins",
     "feature_quantile_bins_exact",
     "lineitem_labeled_points",

@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.operators.metrics import approx_area_under_roc, area_under_roc, confusion_counts, evaluate, roc_curve
+from featureworks.functions.time import utc_week
+from featureworks.operators.calibration import isotonic_shares
+from featureworks.operators.metrics import (
+    approx_area_under_roc,
+    area_under_roc,
+    best_f1_threshold,
+    binary_score_counts,
+    confusion_counts,
+    distribution_distance,
+    evaluate,
+    paired_outcomes,
+    roc_curve,
+)
+from featureworks.session import materialize
 from featureworks.sources.tables import Location, read_table
 
 
@@ -73,6 +86,40 @@ def model_report(spark: SparkSession, location: Location) -> DataFrame:
     return evaluate(latest, ["model_name"]).join(auc, "model_name", "left")
 
 
+def calibrate_model_scores(spark: SparkSession, location: Location) -> DataFrame:
+    """(model_name, score, n, probability): each binary model's scores as probabilities that never decrease with the score."""
+    counts = binary_score_counts(_latest(spark, location)).withColumn("n", F.col("pos") + F.col("neg"))
+    shares = isotonic_shares(counts.select("model_name", "score", "n", "pos"), "model_name", "score")
+    return shares.withColumnRenamed("share", "probability")
+
+
+def choose_threshold_by_model(spark: SparkSession, location: Location) -> DataFrame:
+    """(model_name, threshold, precision, recall, f1): the score threshold with the best F1 of each binary model."""
+    return best_f1_threshold(binary_score_counts(_latest(spark, location)))
+
+
+def compare_models(spark: SparkSession, location: Location) -> DataFrame:
+    """(model_a, model_b, n, only_a, only_b, statistic): McNemar's test of every two models on the examples both scored."""
+    rows = _latest(spark, location).where("prediction is not null and label is not null")
+    pairs = paired_outcomes(rows.select("model_name", "example_id", (F.col("prediction") == F.col("label")).alias("right")))
+    apart = F.col("only_a") + F.col("only_b")
+    statistic = F.when(apart > 0, F.pow((F.col("only_a") - F.col("only_b")).cast("double"), 2.0) / apart)
+    return pairs.withColumnsRenamed({"model_name_a": "model_a", "model_name_b": "model_b"}).withColumn("statistic", statistic)
+
+
+def score_drift_by_week(spark: SparkSession, location: Location) -> DataFrame:
+    """(model_name, week, n, distance): how far each week's scores are from those of the model's first week (Kolmogorov-Smirnov)."""
+    rows = read_table(spark, location, "scores").distinct().where(F.col("score").isNotNull() & ~F.isnan("score"))
+    counts = materialize(rows.groupBy("model_name", utc_week("scored_at").alias("week"), "score").agg(F.count(F.lit(1)).alias("n")))
+    weeks = counts.groupBy("model_name", "week").agg(F.sum("n").alias("total"))
+    first = weeks.groupBy("model_name").agg(F.min("week").alias("week"))
+    base = counts.join(first, ["model_name", "week"]).select("model_name", "score", F.lit(0).cast("long").alias("n"), F.col("n").alias("base"))
+    both = counts.withColumn("base", F.lit(0).cast("long")).unionByName(base.join(weeks.select("model_name", "week"), "model_name"))
+    both = both.groupBy(F.struct("model_name", "week").alias("g"), "score").agg(F.sum("n").alias("n"), F.sum("base").alias("base"))
+    distance = distribution_distance(both, "g", "score", "n", "base").select("g.model_name", "g.week", "distance")
+    return weeks.join(distance, ["model_name", "week"]).select("model_name", "week", F.col("total").alias("n"), "distance")
+
+
 JOBS = [
     "accuracy_by_model",
     "error_rate_by_model",
@@ -82,4 +129,8 @@ JOBS = [
     "roc_curve_points",
     "approx_roc_auc",
     "model_report",
+    "calibrate_model_scores",
+    "choose_threshold_by_model",
+    "compare_models",
+    "score_drift_by_week",
 ]

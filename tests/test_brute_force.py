@@ -234,3 +234,19 @@ def _top_word(spark, folder) -> str:
     from featureworks.plans.corpus import top_tokens
 
     return top_tokens(spark, folder, 1).first()["token"]
+
+
+def test_weekly_backtest_matches_row_loop(spark, sf001):
+    rows = _rows(reference_sql("ingest_dense_lines"), sf001)
+    week = dict(duckdb_rows("SELECT record_id, CAST(date_trunc('week', CAST(ingested_at AS TIMESTAMP)) AS DATE) FROM dense_lines", sf001)[1])
+    got = {(r["dataset"], r["week"]): r for r in linear.regression_backtest_by_week(spark, sf001).collect()}
+    assert set(got) == {(r["dataset"], week[r["record_id"]]) for r in rows}
+    for (dataset, monday), found in got.items():
+        own = [r for r in rows if r["dataset"] == dataset]
+        past, now = ([r for r in own if keep(week[r["record_id"]])] for keep in (lambda w: w < monday, lambda w: w == monday))
+        assert (found["n_train"], found["n_test"]) == (len(past), len(now))
+        if not past:
+            assert found["mse"] is None
+            continue
+        (x, y), (u, v) = ((np.array([r["features"] for r in part], dtype=float), np.array([r["label"] for r in part])) for part in (past, now))
+        assert _close(found["mse"], float(np.mean((u @ _gd_least_squares(x, y) - v) ** 2)), 1e-6)
