@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.llm.words import NEWLINE, SPACE, mix, span_hashes, spans, text_chunks, windows
-from featureworks.operators.joins import broadcast_if_small
+from featureworks.llm.words import NEWLINE, SPACE, distinct_sorted, mix, span_hashes, spans, text_chunks, windows
 from featureworks.session import materialize
 
 NGRAM = 5  # words in a token; shorter lines are too short to tell a copy from chance
 SIMILARITY = 0.8
 COUNTERS = 1 << 16  # hashed token counts
-DOCUMENTS_BROADCAST = 300_000  # documents whose line numbers may be broadcast (about 30 MB); more are joined with a shuffle
+LINES_BROADCAST = 3_000_000  # documents and line numbers that may be broadcast together (about 30 MB); more are joined with a shuffle
 BLOCK_TOKENS = 100_000  # tokens of the corpus for each block of postings; about a quarter of them are in prefixes
 _LINES = 1 << 20
 _MET = "doc_id long, line long, of_doc long, of_line long, token long, size long, place long, parity long"
@@ -64,7 +63,7 @@ def _sets(tokens: np.ndarray, lines: np.ndarray, rarity: np.ndarray) -> tuple[np
         return tuple(np.concatenate([x, y + len(one[0]) if i == 2 else y]) for i, (x, y) in enumerate(zip(one, two)))
     base = lines[0] if len(lines) else 0
     placed = (rarity[(tokens >> np.uint64(48)).astype(np.int64)] << np.uint64(28)) | ((tokens >> np.uint64(20)) & np.uint64((1 << 28) - 1))
-    both = np.unique(((lines - base).astype(np.uint64) << np.uint64(44)) | placed)
+    both = distinct_sorted(((lines - base).astype(np.uint64) << np.uint64(44)) | placed)
     tokens, lines = both & np.uint64((1 << 44) - 1), (both >> np.uint64(44)).astype(np.int64) + base
     first = np.flatnonzero(np.concatenate([[True], lines[1:] != lines[:-1]])) if len(lines) else np.zeros(0, np.int64)
     sizes = np.diff(np.append(first, len(lines)))
@@ -225,11 +224,17 @@ def _other_pairs(open_lines: DataFrame, members: DataFrame, similarity: float) -
     return met.select("own.doc_id", "own.line", F.col("other.doc_id").alias("of_doc"), F.col("other.line").alias("of_line")).distinct()
 
 
+def _few(table: DataFrame) -> DataFrame:
+    """``table``, with an array ``lines`` in each row, marked for broadcast if it is small."""
+    size = table.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
+    return F.broadcast(table) if size <= LINES_BROADCAST else table
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """The rows of ``pairs`` (doc_id, line, of_doc, of_line) whose two lines have similar token sets, read from their documents."""
     places = pairs.select("doc_id", "line").union(pairs.select("of_doc", "of_line"))
     asked = materialize(places.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-    texts = documents.join(broadcast_if_small(asked), "doc_id")
+    texts = documents.join(_few(asked), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,14 +298,14 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     doc_id stay as they are.  Rows that share a doc_id should be equal: the
     numbers of repeated lines apply to each of them.  Other columns are kept.
     """
-    repeated = materialize(repeated_lines(documents, similarity)).withColumnsRenamed({"doc_id": "_id", "lines": "_lines"})
-    joined = documents.drop("n_lines", "n_removed").join(broadcast_if_small(repeated, DOCUMENTS_BROADCAST), F.col("doc_id") == F.col("_id"), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("_lines", i.cast("long")))
-    return joined.withColumns(
-        {
-            "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long"),
-            "n_removed": F.coalesce(F.size("_lines"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        }
-    ).withColumn("n_removed", F.greatest("n_removed", F.lit(0))).drop("_id", "_lines")
+    own = documents.drop("n_lines", "n_removed").alias("own")
+    repeated = _few(materialize(repeated_lines(documents, similarity))).alias("repeated")
+    joined = own.join(repeated, F.col("own.doc_id") == F.col("repeated.doc_id"), "left")
+    text, numbers = F.col("own.text"), F.col("repeated.lines")
+    lines = F.split(text, "\n")
+    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(numbers, i.cast("long"))), "\n")
+    return joined.select(
+        *[F.when(numbers.isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(f"own.`{c}`") for c in own.columns],
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.when(numbers.isNull(), 0).otherwise(F.size(numbers)).cast("long").alias("n_removed"),
+    )

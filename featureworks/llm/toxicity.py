@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
-from featureworks.llm.words import SPACE, mix, span_hashes, spans, text_chunks
+from featureworks.llm.words import SPACE, distinct_sorted, mix, span_hashes, spans, text_chunks
 from featureworks.session import materialize
 
 BUCKETS = 1 << 20  # hashed features
@@ -99,7 +99,7 @@ def _telling_features(texts: DataFrame, number: np.ndarray) -> np.ndarray:
         for batch in batches:
             for row, end, data, offsets in text_chunks(batch.column(1)):
                 features, sentences, rows, _ = _features(data, offsets)
-                held = np.unique(np.repeat(rows[sentences] if len(rows) else sentences, features.shape[1]) * BUCKETS + features.ravel())
+                held = distinct_sorted(np.repeat(rows[sentences] if len(rows) else sentences, features.shape[1]) * BUCKETS + features.ravel())
                 toxic = batch.column(0).slice(row, end - row).to_numpy()[held // BUCKETS]
                 for value in (0, 1):
                     seen[value] += np.bincount(held[toxic == value] % BUCKETS, minlength=BUCKETS)

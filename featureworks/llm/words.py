@@ -106,3 +106,11 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
         out = out * _M1 + hashes[j : j + n]
         out ^= out >> np.uint64(29)
     return mix(out)
+
+
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; sorting is many times faster here than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
