@@ -36,18 +36,23 @@ _SPANS = "array<struct<start:int,end:int,text:string>>"
 
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches: structs of start, end (characters, end exclusive) and text."""
-    gaps = F.transform(F.split(text, pattern), F.length)
-    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"))
-
-    def add(done: Column, pair: Column) -> Column:
-        start = done["end"] + pair["gap"]
-        end = start + F.length(pair["text"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["text"].alias("text"))
-        return F.struct(end.alias("end"), F.concat(done["found"], F.array(span)).alias("found"))
-
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("found"))
-    found = F.aggregate(F.filter(pairs, lambda p: p["text"].isNotNull()), none, add, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.slice(F.split(text, pattern), 1, F.size(found))
+    ends = running_sum(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
+    spans = F.zip_with(ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("text")))
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
+
+
+def running_sum(numbers: Column) -> Column:
+    """Sum of each entry of an array of integers and all before it.
+
+    Adds to every entry the one 1 place before it, then the one 2, 4, 8 ...
+    places before, so long arrays take n log n steps; appending sums one by one would copy the array each time.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda step: step < F.size(numbers))
+    return F.aggregate(
+        steps, numbers.cast("array<int>"), lambda sums, step: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0)))
+    )
 
 
 def pattern_spans(documents: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from featureworks.operators.joins import broadcast_if_small
 from featureworks.session import materialize
 
 BLOCK_TOKENS = 4_000_000
+ROWS = 100_000  # documents reported at a time
 
 
 def count_document_tokens(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2", block: int = BLOCK_TOKENS) -> DataFrame:
@@ -49,23 +51,22 @@ def count_document_tokens(spark: SparkSession, folder: str, separator: int, dtyp
                 ends = first + np.flatnonzero(ids == separator)
                 if first + len(ids) == total and (not len(ends) or ends[-1] != total - 1):
                     ends = np.append(ends, total)  # the file ends inside a document
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([path]), pa.array([number]), pa.array([ends], pa.list_(pa.int64()))], names=["path", "block", "ends"]
-                )
+                starts = np.concatenate([[-1], ends[:-1] + 1]) if len(ends) else ends  # the first document may have begun in an earlier block
+                for row in range(0, len(ends), ROWS):
+                    some = slice(row, row + ROWS)
+                    n = len(ends[some])
+                    places = [np.full(n, number), np.arange(row, row + n), starts[some], ends[some]]
+                    yield pa.RecordBatch.from_arrays([pa.array([path] * n), *map(pa.array, places)], names=["path", "block", "i", "start", "end"])
 
     dealt = blocks.repartition("path", "block")
-    found = materialize(dealt.mapInArrow(search, "path string, block long, ends array<long>"))
+    found = materialize(dealt.mapInArrow(search, "path string, block long, i long, start long, end long"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = found.select("path", "block", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(
+    carried = found.groupBy("path", "block").agg(F.count(F.lit(1)).alias("n"), F.max("end").alias("last")).select(
         "path",
         "block",
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
         (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("begun"),
     )
-    placed = found.where(F.size("ends") > 0).join(carried, ["path", "block"])
-    starts = F.concat(F.array("begun"), F.transform("ends", lambda end: end + 1))
-    each = placed.select("path", "documents", starts.alias("starts"), F.posexplode("ends").alias("i", "end"))
-    start = F.element_at("starts", F.col("i") + 1)
-    return each.select(
-        "path", (F.col("documents") + F.col("i")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens")
-    )
+    start = F.when(F.col("start") < 0, F.col("begun")).otherwise(F.col("start"))
+    placed = found.join(broadcast_if_small(carried), ["path", "block"])
+    return placed.select("path", (F.col("documents") + F.col("i")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens"))
