@@ -6,6 +6,7 @@ eight words are joined by hash with those of the benchmark.  Windows that match
 at one alignment of document and item must fill the same slots consistently:
 each value of the item always stands for the same value in the document.  That
 tells a re-parameterised question from text that merely has the same form.
+A long run of the item's very words needs no such check.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from featureworks.session import materialize
 
 WINDOW = 8  # words
 LITERAL = 5  # words of a window that are no placeholders, at least
+COPIED = 13  # equal words in a row that make a copy, whatever the slots elsewhere hold
 
 NUMBER, NAME, UNIT = "#n", "#p", "#u"
 UNITS = (
@@ -60,7 +62,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, size: int
     row for each document and item: doc_id, item_id, n_windows (matching
     windows of ``size`` words) and verbatim (no slot was changed).  Windows with
     fewer than ``literal`` words outside placeholders say too little and are not
-    used; nor are items shorter than a window.  Null and empty texts match
+    used; nor are items shorter than a window.  A document that has COPIED words
+    in a row from the item counts even if its slots are inconsistent.  Null and empty texts match
     nothing; rows with a null id are ignored; repeated rows count once.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
@@ -85,9 +88,11 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, size: int
         F.slice("words", F.col("low") + F.col("shift") + 1, length).alias("own"),
         F.slice("item_words", F.col("low") + 1, length).alias("asked"),
     )
+    equal = F.transform(slots, lambda s: F.when(s["own"].eqNullSafe(s["asked"]), "=").otherwise(" "))
+    copied = F.contains(F.array_join(equal, ""), F.lit("=" * COPIED))
     slots = F.array_distinct(F.filter(slots, lambda s: s["form"].startswith("#")))
-    checked = filled.select("doc_id", "item_id", "n_windows", slots.alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["form"], s["asked"]))))
+    checked = filled.select("doc_id", "item_id", "n_windows", copied.alias("copied"), slots.alias("slots"))
+    consistent = F.col("copied") | (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["form"], s["asked"])))))
     verbatim = F.forall("slots", lambda s: s["own"].eqNullSafe(s["asked"]))
     return (
         checked.where(consistent)

@@ -117,7 +117,7 @@ def test_repeated_passages(documents, texts):
 
 
 def test_questions_with_other_numbers_and_names_are_caught(spark):
-    # Made-up question; one copy has other values throughout, one uses two values for the same name.
+    # Made-up question; copies have other values throughout, one changed name, or other values and two names for one.
     item = "Anna has 12 apples and gives 5 of them to her friend before Anna walks 3 km to the old market in town"
     rows = [
         (1, "intro text " + item + " and more"),
@@ -126,11 +126,12 @@ def test_questions_with_other_numbers_and_names_are_caught(spark):
         (4, "a text about something else entirely that shares no passage with any question at all"),
         (5, None),
         (6, ""),
+        (7, item.replace("Anna has 12", "Maria has 40").replace("5 of", "7 of").replace("3 km", "9 km")),
     ]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (None, item)], "item_id long, text string")
     found = {r["doc_id"]: r["verbatim"] for r in decontamination.contaminated_documents(documents, benchmark).collect()}
-    assert found == {1: True, 2: False}
+    assert found == {1: True, 2: False, 3: False}
 
 
 def test_fingerprints_add_up(spark):
