@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000  # text hashed at a time; bounds the working memory of a task
+CHUNK_BYTES = 1_000_000  # text hashed at a time; bounds the working memory of a task
 
 _M1 = np.uint64(0xBF58476D1CE4E5B9)
 _M2 = np.uint64(0x94D049BB133111EB)
