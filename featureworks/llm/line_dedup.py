@@ -185,7 +185,7 @@ def _meet(similarity: float):
             other = start[at] + step
             a, b, i, j = size[at], size[other], place[at], place[other]
             apart = np.bitwise_count(parity[at] ^ parity[other]).astype(np.int64)
-            most = np.minimum(np.minimum(i, j) + np.minimum(a - i, b - j), (a + b - apart) // 2)  # tokens they can share
+            most = np.minimum(np.minimum(a - i, b - j), (a + b - apart) // 2)  # tokens they can share, if this is the first
             near = (np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9) & (most >= similarity / (1 + similarity) * (a + b) - 1e-9)
             earliest[at[near]] = other[near]
             at, step = at[~near], step + 1
@@ -212,10 +212,14 @@ def _meet(similarity: float):
 
 
 def _other_pairs(open_lines: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """All earlier lines that ``open_lines`` may be similar to, of those under their tokens."""
+    """All earlier lines that ``open_lines`` may be similar to, of those under their tokens.
+
+    Two lines need to meet under the first token that they share only: all the
+    others follow it in both, so what is left of the shorter rest bounds their number.
+    """
     own, other = open_lines.alias("own"), members.alias("other")
     sizes, least = (F.col("own.size"), F.col("other.size")), similarity / (1 + similarity)
-    most = F.least("own.place", "other.place") + F.least(sizes[0] - F.col("own.place"), sizes[1] - F.col("other.place"))
+    most = F.least(sizes[0] - F.col("own.place"), sizes[1] - F.col("other.place"))
     apart = F.bit_count(F.col("own.parity").bitwiseXOR(F.col("other.parity")))
     most = F.least(most, (sizes[0] + sizes[1] - apart) / 2)
     near = (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9) & (most >= least * (sizes[0] + sizes[1]) - 1e-9)
