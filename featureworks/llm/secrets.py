@@ -36,25 +36,22 @@ _SPANS = "array<struct<start:int,end:int,text:string>>"
 
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost non-overlapping matches: structs of start, end (characters, end exclusive) and text."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-    ends = running_sum(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-    spans = F.zip_with(ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("text")))
+    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"))
+    pairs = F.filter(pairs, lambda p: p["text"].isNotNull())
+    sizes = F.transform(pairs, lambda p: F.struct((F.length(p["gap"]) + F.length(p["text"])).alias("end"), p["text"].alias("text")))
+
+    def add(sums: Column, step: Column) -> Column:
+        before = lambda i: F.coalesce(F.get(sums, i - step)["end"], F.lit(0))
+        more = F.transform(sums, lambda x, i: F.struct((x["end"] + before(i)).alias("end"), x["text"].alias("text")))
+        return F.when(step < F.size(sums), more).otherwise(sums)
+
+    # Ends are running sums: each entry takes up the one 1 place before it, then the one 2, 4, 8 ... places before.
+    # That takes n log n steps; appending matches one by one would copy the array each time.
+    found = F.aggregate(F.array(*[F.lit(1 << i) for i in range(31)]), sizes, add)
+    spans = F.transform(found, lambda x: F.struct((x["end"] - F.length(x["text"])).alias("start"), x["end"].alias("end"), x["text"].alias("text")))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
-def running_sum(numbers: Column) -> Column:
-    """Sum of each entry of an array of integers and all before it.
-
-    Adds to every entry the one 1 place before it, then the one 2, 4, 8 ...
-    places before, so long arrays take n log n steps; appending sums one by one would copy the array each time.
-    """
-    steps = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda step: step < F.size(numbers))
-    return F.aggregate(
-        steps, numbers.cast("array<int>"), lambda sums, step: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0)))
-    )
-
-
 def pattern_spans(documents: DataFrame) -> DataFrame:
     """doc_id, text (null: empty) and the spans found by each pattern: assign, access and hex."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
