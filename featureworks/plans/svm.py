@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.keys import in_keyed_sample
 from featureworks.functions.text import DEFAULT_NUM_FEATURES, as_document, tokenize
 from featureworks.functions.vectors import dense_when_sized, has_nan
-from featureworks.operators.linear import dense_as_sparse, fit_svm, sparse_prediction, sparse_score_by_join, weights_frame
+from featureworks.operators.linear import dense_as_sparse, fit_svm, fit_svms, sparse_prediction, sparse_score_by_join, weights_frame
 from featureworks.operators.metrics import area_under_roc
 from featureworks.operators.sampling import subtract_content
 from featureworks.operators.text import hashing_tf
@@ -90,20 +90,17 @@ def svm_margin_scores(
 def svm_regularization_sweep(
     spark: SparkSession, location: Location, dataset: str = "spam_terms", penalties=(0.001, 0.01, 0.1, 1.0), iterations: int = 100
 ) -> DataFrame:
-    """(reg_param, auc, n_nonzero): held-out AUC of the L2 SVM at several penalties on one split."""
+    """(reg_param, auc, n_nonzero): held-out AUC of the L2 SVM at several penalties on one split.
+
+    All penalties are trained in the same passes over the training rows, and
+    their scores of the test rows are ranked together.
+    """
     train, test = example_split(spark, location, dataset)
-    train = train.persist()
-    test = test.persist()
-    d = _num_features(spark, location, dataset)
-    try:
-        results = []
-        for reg in penalties:
-            w = fit_svm(train, d, iterations, 1.0, reg, "l2")
-            auc = _auc_row(test.select("label", sparse_prediction(w).alias("score"))).first()["auc"]
-            results.append((float(reg), auc, int((w != 0).sum())))
-    finally:
-        train.unpersist()
-        test.unpersist()
+    weights = fit_svms(train, _num_features(spark, location, dataset), penalties, iterations)
+    scores = F.array(*[F.struct(F.lit(i).alias("model"), sparse_prediction(w).alias("score")) for i, w in enumerate(weights)])
+    scored = test.select("label", F.inline(scores))
+    auc = {r["model"]: r["auc"] for r in area_under_roc(scored, "model").collect()}
+    results = [(float(reg), auc.get(i), int((w != 0).sum())) for i, (reg, w) in enumerate(zip(penalties, weights))]
     return spark.createDataFrame(results, "reg_param double, auc double, n_nonzero bigint")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featureworks.operators.bayes import fit_multinomial_nb, model_table, predict_multinomial_nb
-from featureworks.operators.linear import fit_svm, least_squares_exact, least_squares_gd, least_squares_stats, least_squares_triangles
+from featureworks.operators.linear import _TrainingBlocks, fit_svm, fit_svms, least_squares_exact, least_squares_gd, least_squares_stats, least_squares_triangles
 from featureworks.operators.metrics import area_under_roc, evaluate, roc_curve
 from featureworks.operators.ordered import running_totals, with_block
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
@@ -160,6 +160,23 @@ def test_svm_l1_steps(spark):
     assert np.allclose(fit_svm(df, 2, iterations=2, reg=0.1, reg_type="l1"), [0.829289, -0.682843], atol=1e-6)
 
 
+def test_svms_of_several_penalties_equal_those_trained_alone(spark):
+    rows = [(float(i % 2), [0, 1 + i % 3], [1.0 - i % 2, 0.5 * i]) for i in range(40)]
+    df = spark.createDataFrame(rows, "label double, indices array<int>, feature_values array<double>")
+    together = fit_svms(df, 4, [0.01, 1.0], iterations=5)
+    assert np.allclose(together, [fit_svm(df, 4, iterations=5, reg=reg) for reg in (0.01, 1.0)], atol=1e-12)
+    assert not np.allclose(together[0], together[1])
+
+
+def test_large_training_sets_keep_their_partitions(spark):
+    wide = spark.range(0, 4000, 1, 4).selectExpr("1D AS label", "sequence(0, 499) AS indices", "array_repeat(1D, 500) AS feature_values")
+    blocks = _TrainingBlocks(wide, 500, "label", "indices", "feature_values")
+    try:
+        assert blocks.blocks.getNumPartitions() == 4
+    finally:
+        blocks.release()
+
+
 @pytest.mark.parametrize("labels", [(0.0, 0.0, 1.0), (3.0, 3.0, 7.0)])
 def test_naive_bayes_priors_thetas_and_labels(spark, labels):
     ids = spark.createDataFrame([(1, labels[0]), (2, labels[1]), (3, labels[2])], "id int, label double")
