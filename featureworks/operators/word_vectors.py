@@ -2,11 +2,10 @@
 
 Training uses Spark ML's ``Word2Vec``: the vocabulary count is a
 distributed word count, and each of ``num_partitions`` tasks trains on its
-share of the sentences, after which the partial vectors are combined.  More
-partitions train faster and slightly less accurately; the default scales
-with the size of the corpus and stops at the cluster's default parallelism,
-since partitions beyond the available cores only add averaging (and vector
-deltas to combine) without training any faster.
+share of the sentences, after which the partial vectors are combined.  Every
+task returns a copy of the vectors that it changed, so what is shuffled is the
+number of tasks times the vocabulary; ``training_partitions`` keeps that in
+proportion to the corpus.
 
 Neighbour search is a scan: the query vector (one row) becomes a literal,
 every candidate's cosine is a built-in array expression, and the top k is a
@@ -23,9 +22,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tokens per training partition when the partition count is derived from the corpus.
+from featureworks.operators.text import explode_elements
+
+# Fewest tokens of a training partition when the partition count is derived from the corpus.
 TOKENS_PER_PARTITION = 250_000
-MOST_PARTITIONS = 1_000  # each one returns a copy of the model to be averaged
+TOKENS_PER_WORD = 50  # and fewest per vocabulary word, beyond SPARE_PARTITIONS: a copy of the model is then small beside its text
+SPARE_PARTITIONS = 16
+MOST_PARTITIONS = 1_000
+
+
+def training_partitions(n_tokens: int, n_words: int) -> int:
+    """Partitions to train ``n_words`` word vectors in, on ``n_tokens`` tokens; the number of cores plays no part."""
+    by_tokens = -(-n_tokens // TOKENS_PER_PARTITION)
+    by_words = n_tokens // (TOKENS_PER_WORD * max(1, n_words))
+    return max(1, min(by_tokens, max(SPARE_PARTITIONS, by_words), MOST_PARTITIONS))
 
 
 def fit_word2vec(
@@ -42,13 +52,12 @@ def fit_word2vec(
     """(word, vector): skip-gram vectors of every word seen at least ``min_count`` times.
 
     ``sentences`` holds one token array per sentence.  Without
-    ``num_partitions``, one partition is used per ``TOKENS_PER_PARTITION``
-    tokens, at most ``MOST_PARTITIONS``; so the vectors do not depend on the
-    number of cores.
+    ``num_partitions``, the size of the corpus and of its vocabulary sets it.
     """
     if num_partitions is None:
-        n_tokens = sentences.agg(F.coalesce(F.sum(F.size(tokens)), F.lit(0))).first()[0]
-        num_partitions = max(1, min(MOST_PARTITIONS, -(-int(n_tokens) // TOKENS_PER_PARTITION)))
+        words = explode_elements(sentences, [], F.col(tokens), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        size = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") >= min_count).alias("words")).first()
+        num_partitions = training_partitions(size["tokens"] or 0, size["words"])
     model = Word2Vec(
         vectorSize=vector_size,
         windowSize=window,

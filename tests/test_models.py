@@ -14,6 +14,7 @@ from featureworks.operators.metrics import area_under_roc, evaluate, roc_curve
 from featureworks.operators.ordered import running_totals, with_block
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
 from featureworks.operators.word_vectors import nearest
+from featureworks.operators.word_vectors import training_partitions
 from featureworks.plans.linear import linear_regression_weights
 
 
@@ -226,3 +227,11 @@ def test_nearest_excludes_query_and_breaks_ties(spark):
     assert got == [("a", 1.0), ("b", 0.707107)]
     with pytest.raises(KeyError):
         nearest(df, "word", "v", "zzz", 2)
+
+
+def test_word_vector_copies_stay_in_proportion_to_the_corpus():
+    assert training_partitions(0, 0) == 1
+    assert training_partitions(1_250_000, 25_000) == 5
+    for n_tokens in (10**7, 10**8, 10**9):
+        copied = training_partitions(n_tokens, 60_000) * 60_000
+        assert copied <= max(n_tokens / 50, 16 * 60_000)
