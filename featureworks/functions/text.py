@@ -56,6 +56,27 @@ def non_empty(tokens: Column | str) -> Column:
     return F.filter(_col(tokens), lambda t: t != F.lit(""))
 
 
+def element_counts(elements: Column | str) -> Column:
+    """Array of (element, n): each distinct element of an array without nulls, and how often it occurs.
+
+    The sorted elements are cut where the value changes.  Each one-element
+    ``transform`` names an array that is then looked up by position, so that it
+    is made once and not for every lookup.
+    """
+
+    def runs(ordered: Column) -> Column:
+        changes = F.transform(ordered, lambda x, i: F.when(~F.get(ordered, i - 1).eqNullSafe(x), i))
+        return F.transform(F.array(F.array_compact(changes)), lambda starts: counts(ordered, starts))[0]
+
+    def counts(ordered: Column, starts: Column) -> Column:
+        end = F.size(ordered)
+        return F.transform(
+            starts, lambda s, k: F.struct(F.get(ordered, s).alias("element"), (F.coalesce(F.get(starts, k + 1), end) - s).alias("n"))
+        )
+
+    return F.transform(F.array(F.sort_array(_col(elements))), runs)[0]
+
+
 def java_string_hash(token: Column | str) -> Column:
     """32-bit string hash h = 31*h + u over UTF-16 code units, starting at 0.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions.text import DEFAULT_NUM_FEATURES, hash_bucket, non_empty, split_lines, tokenize
+from featureworks.functions.text import DEFAULT_NUM_FEATURES, element_counts, hash_bucket, non_empty, split_lines, tokenize
 
 # Largest IDF table (in buckets) that is broadcast to every task; beyond it
 # the join shuffles on the bucket instead.
@@ -88,13 +88,12 @@ def hashing_tf(
 ) -> DataFrame:
     """Term counts per hash bucket: (keys..., bucket, tf) with tf > 0; colliding tokens add up.
 
-    Counts combine map-side first, so a document holding a large share of
-    all tokens is still reduced in parallel across its buckets.
+    ``docs`` has one row per document.  Its tokens are counted inside that row,
+    so they are neither shuffled nor held in a task for more than one document.
     """
-    exploded = explode_elements(docs, keys, F.col(tokens), "_token")
-    return exploded.groupBy(*keys, hash_bucket("_token", num_features).alias("bucket")).agg(
-        F.count(F.lit(1)).cast("double").alias("tf")
-    )
+    buckets = F.transform(F.col(tokens), lambda t: hash_bucket(t, num_features))
+    counted = explode_elements(docs, keys, element_counts(buckets), "_count")
+    return counted.select(*keys, F.col("_count.element").alias("bucket"), F.col("_count.n").cast("double").alias("tf"))
 
 
 def fit_idf(tf: DataFrame, n_docs: int, keys: Sequence[str]) -> DataFrame:

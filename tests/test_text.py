@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.functions.text import as_document, hash_bucket, java_string_hash, split_lines, tokenize
+from featureworks.functions.text import as_document, element_counts, hash_bucket, java_string_hash, split_lines, tokenize
 from featureworks.operators.text import count_matching, filter_contains, fit_idf, hashing_tf, tfidf
 from featureworks.sources.text import read_text_lines
 
@@ -90,3 +92,31 @@ def test_term_counts_sum_to_token_count(spark):
     tf = hashing_tf(docs, ["id"])
     totals = {r["id"]: r["s"] for r in tf.groupBy("id").agg(F.sum("tf").alias("s")).collect()}
     assert totals == {1: 4.0}
+
+
+def shuffle_keys(df) -> list[str]:
+    """The keys of every shuffle in the physical plan."""
+    return re.findall(r"hashpartitioning\(([^)]*)\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.fixture
+def lines(spark, tmp_path):
+    """Location of a small corpus: line 1 comes twice, line 3 has no text."""
+    rows = [(1, "a b a\nc"), (1, "a b a\nc"), (2, "a  b"), (3, None), (4, "c c d")]
+    path = str(tmp_path / "lines.parquet")
+    spark.createDataFrame(rows, "line_id long, text string").coalesce(1).write.parquet(path)
+    return {"corpus_lines": path}
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    texts = [["b", "a", "b"], [], ["", "Aa", "BB", ""], None, ["x"] * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, tokens array<string>")
+    tf = hashing_tf(docs, ["id"])
+    assert shuffle_keys(tf) == []
+    expected = {(i, java_hash(t) % (1 << 20)): 0.0 for i, tokens in enumerate(texts) for t in tokens or []}
+    for i, tokens in enumerate(texts):
+        for t in tokens or []:
+            expected[i, java_hash(t) % (1 << 20)] += 1.0
+    assert {(r["id"], r["bucket"]): r["tf"] for r in tf.collect()} == expected
+    counted = [Counter(dict(r[0] or [])) for r in docs.orderBy("id").select(element_counts("tokens")).collect()]
+    assert counted == [Counter(tokens or []) for tokens in texts]
