@@ -127,6 +127,6 @@ def idf_of_unseen(n_docs: int) -> float:
 
 
 def token_counts(docs: DataFrame, keys: Sequence[str], tokens: str = "tokens") -> DataFrame:
-    """(keys..., token, n): how often each non-empty token occurs in each document."""
-    exploded = explode_elements(docs, keys, non_empty(F.col(tokens)), "token")
-    return exploded.groupBy(*keys, "token").agg(F.count(F.lit(1)).alias("n"))
+    """(keys..., token, n): how often each non-empty token occurs in each document; ``docs`` has one row per document."""
+    counted = explode_elements(docs, keys, element_counts(non_empty(F.col(tokens))), "_count")
+    return counted.select(*keys, F.col("_count.element").alias("token"), F.col("_count.n").cast("bigint").alias("n"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.text import as_document, element_counts, hash_bucket, java_string_hash, split_lines, tokenize
 from featureworks.operators.text import count_matching, filter_contains, fit_idf, hashing_tf, tfidf
+from featureworks.plans import corpus
 from featureworks.sources.text import read_text_lines
 
 
@@ -120,3 +121,9 @@ def test_terms_are_counted_without_a_shuffle(spark):
     assert {(r["id"], r["bucket"]): r["tf"] for r in tf.collect()} == expected
     counted = [Counter(dict(r[0] or [])) for r in docs.orderBy("id").select(element_counts("tokens")).collect()]
     assert counted == [Counter(tokens or []) for tokens in texts]
+
+
+def test_token_document_frequency_shuffles_no_document_tokens(spark, lines):
+    found = corpus.token_document_frequency(spark, lines)
+    assert not [k for k in shuffle_keys(found) if "line_id" in k and "token" in k]
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 3), ("b", 2, 2), ("c", 2, 3), ("d", 1, 1)}
