@@ -127,3 +127,11 @@ def test_token_document_frequency_shuffles_no_document_tokens(spark, lines):
     found = corpus.token_document_frequency(spark, lines)
     assert not [k for k in shuffle_keys(found) if "line_id" in k and "token" in k]
     assert {tuple(r) for r in found.collect()} == {("a", 2, 3), ("b", 2, 2), ("c", 2, 3), ("d", 1, 1)}
+
+
+def test_tfidf_lines_shuffles_no_terms_of_lines(spark, lines):
+    found = corpus.tfidf_lines(spark, lines)
+    assert not [k for k in shuffle_keys(found) if "line_index" in k]
+    rows = {(r["line_id"], r["line_index"], r["bucket"]): (r["tf"], r["tfidf"]) for r in found.collect()}
+    assert len(rows) == 8
+    assert rows[4, 0, ord("c")] == (2.0, pytest.approx(2 * math.log(5 / 3)))
