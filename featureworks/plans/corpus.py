@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.text import DEFAULT_NUM_FEATURES, as_document, hash_bucket, non_empty, split_lines, tokenize, utf16_sort_key
-from featureworks.operators.joins import evaluate_once
+from featureworks.operators.joins import evaluate_once, join_spread
 from featureworks.operators.text import (
     explode_elements,
     explode_lines,
@@ -34,6 +34,9 @@ from featureworks.session import complete_versions, materialize, work_dir
 from featureworks.sources.tables import Location, read_table
 from featureworks.sources.text import CORPUS_COLUMNS, corpus_documents, corpus_table, distinct_lines
 
+BROADCAST_TOKENS = 1_000_000  # largest vocabulary that is sent to every task
+RANKED_ENTRIES = 500_000  # distinct tokens of documents that one task ranks
+
 
 def line_match_counts(spark: SparkSession, location: Location, needles: Sequence[str] = ("a", "b")) -> DataFrame:
     """How many corpus lines contain each needle, and how many lines there are.
@@ -176,13 +179,23 @@ def phrase_candidates(spark: SparkSession, location: Location, min_count: int =
 
 
 def top_tfidf_terms(spark: SparkSession, location: Location, k: int = 5) -> DataFrame:
-    """(line_id, rank, token, score): each document's ``k`` tokens with the highest token-level TF-IDF."""
-    counts = token_counts(document_tokens(spark, location), ["line_id"])
-    n_docs = counts.groupBy("token").agg(F.count(F.lit(1)).alias("n_docs"))
+    """(line_id, rank, token, score): each document's ``k`` tokens with the highest token-level TF-IDF.
+
+    Documents are dealt out by the number of their distinct tokens, since those are
+    sorted in the task that holds the document.  A vocabulary of moderate size is
+    sent to every task, so the tokens themselves are not shuffled.
+    """
+    documents = document_tokens(spark, location)
+    distinct_tokens = explode_elements(documents, [], F.array_distinct(non_empty(F.col("tokens"))), "token")
+    frequency = materialize(distinct_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_docs")))
     m = float(_document_count(spark, location))
-    scored = counts.join(n_docs, "token").select(
-        "line_id", "token", (F.col("n") * F.log((F.lit(m) + 1.0) / (F.col("n_docs") + 1.0))).alias("score")
-    )
+    size = frequency.agg(F.count(F.lit(1)).alias("tokens"), F.coalesce(F.sum("n_docs"), F.lit(0)).alias("entries")).first()
+    counts = token_counts(documents.repartition(size["entries"] // RANKED_ENTRIES + 1, "line_id"), ["line_id"])
+    if size["tokens"] <= BROADCAST_TOKENS:
+        joined = counts.join(F.broadcast(frequency), "token")
+    else:
+        joined = join_spread(counts, frequency.withColumn("_rows", F.col("n_docs")), "token", "_rows")
+    scored = joined.select("line_id", "token", (F.col("n") * F.log((F.lit(m) + 1.0) / (F.col("n_docs") + 1.0))).alias("score"))
     order = Window.partitionBy("line_id").orderBy(F.desc("score"), F.asc("token"))
     ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("line_id", F.col("rank").cast("int"), "token", "score")

@@ -135,3 +135,11 @@ def test_tfidf_lines_shuffles_no_terms_of_lines(spark, lines):
     rows = {(r["line_id"], r["line_index"], r["bucket"]): (r["tf"], r["tfidf"]) for r in found.collect()}
     assert len(rows) == 8
     assert rows[4, 0, ord("c")] == (2.0, pytest.approx(2 * math.log(5 / 3)))
+
+
+def test_top_terms_are_the_same_for_small_and_large_vocabularies(spark, lines, monkeypatch):
+    small = {tuple(r) for r in corpus.top_tfidf_terms(spark, lines, k=1).collect()}
+    assert {r[:3] for r in small} == {(1, 1, "a"), (2, 1, "a"), (4, 1, "d")}
+    monkeypatch.setattr(corpus, "BROADCAST_TOKENS", 1)
+    monkeypatch.setattr(corpus, "RANKED_ENTRIES", 2)
+    assert {tuple(r) for r in corpus.top_tfidf_terms(spark, lines, k=1).collect()} == small
