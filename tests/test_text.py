@@ -143,3 +143,11 @@ def test_top_terms_are_the_same_for_small_and_large_vocabularies(spark, lines, m
     monkeypatch.setattr(corpus, "BROADCAST_TOKENS", 1)
     monkeypatch.setattr(corpus, "RANKED_ENTRIES", 2)
     assert {tuple(r) for r in corpus.top_tfidf_terms(spark, lines, k=1).collect()} == small
+
+
+def test_tfidf_documents_shuffles_no_terms_of_documents(spark, lines):
+    found = corpus.tfidf_documents(spark, lines)
+    assert not [k for k in shuffle_keys(found) if "line_id" in k and "bucket" in k]
+    rows = {(r["line_id"], r["bucket"]): (r["tf"], r["tfidf"]) for r in found.collect()}
+    assert rows[2, 0] == (1.0, pytest.approx(math.log(2)))
+    assert rows[4, ord("c")] == (2.0, pytest.approx(2 * math.log(4 / 3)))
