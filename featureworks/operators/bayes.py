@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from featureworks.operators.joins import join_spread
 from featureworks.session import materialize
 
-# Largest (class, feature) table broadcast to every task.
-BROADCAST_MODEL_LIMIT = 1 << 22
+# Most numbers, one per class and feature, of a model broadcast to every task.
+BROADCAST_MODEL_LIMIT = 1 << 23
 
 
 @dataclass
@@ -59,12 +59,14 @@ def fit_multinomial_nb(
     """Fit on ``entries`` (id, feature, value) of training rows and ``labels`` (id, label), one label per id.
 
     Feature values must be non-negative.  Classes are the labels present in
-    the training rows.
+    the training rows.  ``entries`` that carry their row's ``label`` themselves
+    are summed as they are, without a join.
     """
     lam = float(smoothing)
     class_rows = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_c")).collect()
     label_type = dict(labels.dtypes)["label"]
-    sums = entries.join(labels.select(id_col, "label"), id_col).groupBy("label", "feature").agg(F.sum("value").alias("count_sum"))
+    labeled = entries if "label" in entries.columns else entries.join(labels.select(id_col, "label"), id_col)
+    sums = labeled.groupBy("label", "feature").agg(F.sum("value").alias("count_sum"))
     sums = sums.filter(F.col("count_sum") > 0)
     totals = {r["label"]: r["s"] for r in sums.groupBy("label").agg(F.sum("count_sum").alias("s")).collect()}
     classes = sorted(class_rows, key=lambda r: r["label"])
@@ -104,28 +106,25 @@ def predict_multinomial_nb(entries: DataFrame, ids: DataFrame, model: NaiveBayes
     """
     if not model.labels:
         return ids.withColumn("prediction", F.lit(None).cast(model.label_type))
-    index = F.create_map(*[v for i, x in enumerate(model.labels) for v in (F.lit(x), F.lit(i))])
-    unseen = F.create_map(*[v for x, u in zip(model.labels, model.log_unseen) for v in (F.lit(x), F.lit(u))])
-    delta = model.table.select(
-        F.element_at(index, F.col("label")).alias("k"), "feature", (F.col("log_theta") - F.element_at(unseen, F.col("label"))).alias("delta")
+    delta = model.table.groupBy("feature").agg(
+        *[F.max(F.when(F.col("label") == F.lit(x), F.col("log_theta") - F.lit(u))).alias(f"_d{i}") for i, (x, u) in enumerate(zip(model.labels, model.log_unseen))]
     )
     if model.bound <= BROADCAST_MODEL_LIMIT:
         delta = F.broadcast(delta)
-    seen = entries.join(delta, "feature").groupBy(id_col, "k").agg(F.sum(F.col("value") * F.col("delta")).alias("s"))
-    per_id = seen.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("k", "s"))).alias("_seen"))
-    totals = entries.groupBy(id_col).agg(F.sum("value").alias("_total"))
-    j = ids.join(totals, id_col, "left").join(per_id, id_col, "left")
+    seen = [F.sum(F.col("value") * F.col(f"_d{i}")).alias(f"_s{i}") for i in range(len(model.labels))]
+    per_id = entries.join(delta, "feature", "left").groupBy(id_col).agg(F.sum("value").alias("_total"), *seen)
+    j = ids.join(per_id, id_col, "left")
     total = F.coalesce(F.col("_total"), F.lit(0.0))
     scores = [
         F.struct(
-            (F.lit(p) + F.lit(u) * total + F.coalesce(F.element_at(F.col("_seen"), F.lit(i)), F.lit(0.0))).alias("score"),
+            (F.lit(p) + F.lit(u) * total + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))).alias("score"),
             F.lit(-i).alias("neg_k"),
         )
         for i, (p, u) in enumerate(zip(model.log_prior, model.log_unseen))
     ]
     best = F.greatest(*scores) if len(scores) > 1 else scores[0]
     labels = F.array(*[F.lit(x) for x in model.labels])
-    return j.withColumn("prediction", F.element_at(labels, (1 - best["neg_k"]).cast("int"))).drop("_total", "_seen")
+    return j.withColumn("prediction", F.element_at(labels, (1 - best["neg_k"]).cast("int"))).drop(*[c for c in per_id.columns if c != id_col])
 
 
 def cross_validated_predictions(entries: DataFrame, rows: DataFrame, num_features: int, smoothings: Sequence[float]) -> DataFrame:

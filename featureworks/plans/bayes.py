@@ -27,13 +27,18 @@ from featureworks.sources.text import corpus_documents
 
 
 def _labeled_line_features(spark: SparkSession, location: Location, num_features: int, fraction: float, seed: int):
-    """(rows, entries): labeled corpus lines with a train flag, and their hashed term counts."""
-    labels = consolidate_line_labels(spark, location).select(F.col("line_id").alias("id"), "label")
+    """(rows, entries): labeled corpus lines with a train flag, and their hashed term counts, which carry both too.
+
+    The labels and the labeled lines are each computed once: fitting and scoring
+    read them several times.
+    """
+    labels = materialize(consolidate_line_labels(spark, location).select(F.col("line_id").alias("id"), "label"))
     docs = corpus_documents(spark, location).select(F.col("line_id").alias("id"), "text").join(labels, "id")
-    rows = docs.select("id", "label", in_keyed_sample(F.col("id"), fraction, seed).alias("train"))
-    toks = docs.select("id", tokenize(as_document(F.col("text"))).alias("tokens"))
-    tf = hashing_tf(toks, ["id"], num_features=num_features)
-    entries = tf.select("id", F.col("bucket").alias("feature"), F.col("tf").alias("value"))
+    docs = materialize(docs.withColumn("train", in_keyed_sample(F.col("id"), fraction, seed)))
+    rows = docs.select("id", "label", "train")
+    toks = docs.select("id", "label", "train", tokenize(as_document(F.col("text"))).alias("tokens"))
+    tf = hashing_tf(toks, ["id", "label", "train"], num_features=num_features)
+    entries = tf.withColumnsRenamed({"bucket": "feature", "tf": "value"})
     return rows, entries
 
 
@@ -44,7 +49,7 @@ def _fit_line_topics(
     if cache:
         rows, entries = rows.persist(), entries.persist()
     train_ids = rows.filter("train").select("id", "label")
-    model = fit_multinomial_nb(entries.join(train_ids.select("id"), "id"), train_ids, num_features, smoothing)
+    model = fit_multinomial_nb(entries.filter("train"), train_ids, num_features, smoothing)
     return rows, entries, model
 
 
@@ -64,7 +69,7 @@ def naive_bayes_predictions(
     """(line_id, label, prediction): predicted topic of every held-out labeled line."""
     rows, entries, model = _fit_line_topics(spark, location, num_features, smoothing, fraction, seed)
     test = rows.filter(~F.col("train")).select("id", "label")
-    pred = predict_multinomial_nb(entries.join(test.select("id"), "id"), test, model)
+    pred = predict_multinomial_nb(entries.filter(~F.col("train")), test, model)
     return pred.select(F.col("id").alias("line_id"), "label", "prediction")
 
 
@@ -81,7 +86,7 @@ def naive_bayes_accuracy(
     rows, entries, model = _fit_line_topics(spark, location, num_features, smoothing, fraction, seed, cache=True)
     try:
         test = rows.filter(~F.col("train")).select("id", "label")
-        pred = predict_multinomial_nb(entries.join(test.select("id"), "id"), test, model)
+        pred = predict_multinomial_nb(entries.filter(~F.col("train")), test, model)
         return _accuracy_row(spark, rows, pred)
     finally:
         rows.unpersist()

@@ -13,8 +13,8 @@ from featureworks.operators.linear import _TrainingBlocks, fit_svm, fit_svms, le
 from featureworks.operators.metrics import area_under_roc, evaluate, roc_curve
 from featureworks.operators.ordered import running_totals, with_block
 from featureworks.operators.trees import fit_tree, node_table, predict_tree, with_feature_vector
-from featureworks.operators.word_vectors import nearest
-from featureworks.operators.word_vectors import training_partitions
+from featureworks.operators.word_vectors import nearest, training_partitions
+from featureworks.plans import bayes
 from featureworks.plans.linear import linear_regression_weights
 
 
@@ -235,3 +235,21 @@ def test_word_vector_copies_stay_in_proportion_to_the_corpus():
     for n_tokens in (10**7, 10**8, 10**9):
         copied = training_partitions(n_tokens, 60_000) * 60_000
         assert copied <= max(n_tokens / 50, 16 * 60_000)
+
+
+@pytest.fixture
+def topic_lines(spark, tmp_path):
+    """Location of 40 lines made up for the test, every other one about topic 1, all labeled."""
+    lines = spark.range(40).selectExpr("id AS line_id", "concat(if(id % 2 = 1, 'one one ', 'two '), id) AS text")
+    labels = spark.range(40).selectExpr("id AS line_id", "'x' AS annotator", "CAST(id % 2 AS DOUBLE) AS label", "timestamp'2024-01-01' AS labeled_at")
+    location = {"corpus_lines": str(tmp_path / "lines"), "line_labels": str(tmp_path / "labels")}
+    lines.write.parquet(location["corpus_lines"])
+    labels.write.parquet(location["line_labels"])
+    return location
+
+
+def test_topic_model_sums_terms_without_joins(spark, topic_lines):
+    model = bayes.naive_bayes_model(spark, topic_lines)
+    assert "Join" not in model._jdf.queryExecution().executedPlan().toString()
+    sums = {(r["label"], r["count_sum"]) for r in model.collect() if r["count_sum"] > 1}
+    assert {label for label, _ in sums} == {0.0, 1.0}
