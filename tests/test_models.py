@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -253,3 +254,11 @@ def test_topic_model_sums_terms_without_joins(spark, topic_lines):
     assert "Join" not in model._jdf.queryExecution().executedPlan().toString()
     sums = {(r["label"], r["count_sum"]) for r in model.collect() if r["count_sum"] > 1}
     assert {label for label, _ in sums} == {0.0, 1.0}
+
+
+def test_topic_predictions_join_no_terms_by_line(spark, topic_lines):
+    found = bayes.naive_bayes_predictions(spark, topic_lines)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\w+Join ", plan)) <= 2  # terms with the model, and lines with their scores
+    rows = found.collect()
+    assert rows and all(r["prediction"] == r["label"] == r["line_id"] % 2 for r in rows)
