@@ -26,7 +26,10 @@ NGRAM = 5  # words in a token; shorter lines are too short to tell a copy from c
 SIMILARITY = 0.8
 COUNTERS = 1 << 16  # hashed token counts
 LINES_BROADCAST = 3_000_000  # documents and line numbers that may be broadcast together (about 30 MB); more are joined with a shuffle
-BLOCK_TOKENS = 100_000  # tokens of the corpus for each block of postings; about a quarter of them are in prefixes
+BLOCK_TOKENS = 200_000  # tokens of a large corpus for each block of postings; about a quarter of them are in prefixes
+LEAST_BLOCKS = 1 << 10  # blocks of a smaller corpus
+ROW_POSTINGS = 32  # postings in a shuffled row, on average
+HELD_POSTINGS = 1_000_000  # postings that a task holds at most before it sends them (40 MB)
 _LINES = 1 << 20
 _MET = "doc_id long, line long, of_doc long, of_line long, token long, size long, place long, parity long"
 
@@ -117,9 +120,14 @@ def _postings(rarity: np.ndarray, blocks: int, similarity: float):
     Of equal lines within a chunk of text only the first sends its prefix, so a
     frequent line does not crowd one task.  The others repeat it for certain; they
     are passed on with size 0, in blocks of their own.
+
+    A task holds its postings until there are enough for all blocks.  A row for
+    each chunk and block would make the number of rows grow with the square of
+    the corpus, since there are more of both in a larger one.
     """
+    enough = min(blocks * ROW_POSTINGS, HELD_POSTINGS)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for row, _, data, offsets in text_chunks(batch.column(1)):
@@ -142,14 +150,28 @@ def _postings(rarity: np.ndarray, blocks: int, similarity: float):
                 sent = np.repeat(lines, prefix)
                 sent["place"], sent["token"] = place, spread & np.uint64(0xFFFFFFFF)
                 block = ((spread >> np.uint64(32)) % np.uint64(blocks)).astype(np.int64)
-                order = np.argsort(block, kind="stable")
-                block, sent = block[order], sent[order]
-                at = np.flatnonzero(_edges(block))
-                names, values = block[at].tolist(), [_packed(sent[a:b]) for a, b in zip(at, np.append(at[1:], len(sent)))]
                 if len(again):
-                    names.append(-1 - abs(int(again["doc"][0])))
-                    values.append(_packed(again))
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(values, pa.binary())], names=["block", "postings"])
+                    block, sent = np.append(block, np.full(len(again), -1 - abs(int(again["doc"][0])))), np.append(sent, again)
+                yield block, sent
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        block, sent = (np.concatenate(parts) for parts in zip(*held))
+        order = np.argsort(block, kind="stable")
+        block, sent = block[order], sent[order]
+        at = np.flatnonzero(_edges(block))
+        values = [_packed(sent[a:b]) for a, b in zip(at, np.append(at[1:], len(sent)))]
+        return pa.RecordBatch.from_arrays([pa.array(block[at]), pa.array(values, pa.binary())], names=["block", "postings"])
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for part in prefixes(batches):
+            held.append(part)
+            n += len(part[0])
+            if n >= enough:
+                yield packed(held)
+                held, n = [], 0
+        if held:
+            yield packed(held)
 
     return emit
 
@@ -277,7 +299,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     """
     documents = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rarity, total = token_rarity(documents)
-    rows = documents.mapInArrow(_postings(rarity, total // BLOCK_TOKENS + 1, similarity), "block long, postings binary")
+    rows = documents.mapInArrow(_postings(rarity, max(total // BLOCK_TOKENS, LEAST_BLOCKS), similarity), "block long, postings binary")
     dealt = rows.repartition("block").sortWithinPartitions("block")
     met = materialize(dealt.mapInArrow(_meet(similarity), _MET))
     members, place = met.where("token is not null"), ["doc_id", "line"]

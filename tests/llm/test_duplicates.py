@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,19 @@ def test_repeated_lines(documents, texts):
     assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(unique).collect()} == want
 
 
+def test_shuffled_rows_of_lines_follow_the_text_not_the_number_of_blocks():
+    rng = random.Random(4)
+    line = lambda: " ".join(str(rng.randrange(10**6)) for _ in range(20))
+    texts = ["\n".join(line() for _ in range(3000)) for _ in range(12)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([i]), pa.array([t])], names=["doc_id", "text"]) for i, t in enumerate(texts)]
+    rarity = np.arange(line_dedup.COUNTERS, dtype=np.uint64)
+    for blocks in (1000, 8000):
+        rows = [r for b in line_dedup._postings(rarity, blocks, 0.8)(iter(batches)) for r in b.to_pylist()]
+        postings = sum(len(r["postings"]) for r in rows) // line_dedup.POSTING.itemsize
+        assert postings == 12 * 3000 * 4  # 16 runs of five words in a line, four of them in its prefix
+        assert len(rows) <= postings / 32 + blocks
+
+
 def test_repeated_passages(documents, texts):
     split = {i: (t or "").encode().split() for i, t in texts.items()}
     first: dict = {}
