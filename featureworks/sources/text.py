@@ -15,6 +15,7 @@ from featureworks.operators.joins import broadcast_if_small
 from featureworks.session import materialize
 from featureworks.sources.tables import Location, read_table
 
+REPEATED_IDS_BROADCAST = 3_000_000  # most line_ids delivered more than once that are sent to every task
 CORPUS_COLUMNS = ["line_id", "file_path", "line_no", "text", "file_modified_at", "ingested_at"]
 
 
@@ -63,17 +64,24 @@ def corpus_table(spark: SparkSession, location: Location) -> DataFrame:
 def distinct_lines(corpus: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``line_id`` (rows with the same id are identical copies).
 
-    A hash ``distinct`` over the selected columns: copies are dropped inside
-    each map partition before the shuffle, so a line delivered very many times
-    (even a large share of all rows) reaches its reducer as at most one row
-    per map partition.  Shuffling by ``line_id`` first would send every copy
-    of a hot line to one task.  (A ``dropDuplicates`` on the id would sort
-    every text instead of hashing it.)
+    Only rows whose ``line_id`` occurs more than once go through a hash
+    ``distinct``, so tasks don't hold the texts of all others in memory.  It drops
+    copies inside each map partition before the shuffle: a line delivered very
+    many times (even a large share of all rows) reaches its reducer as at most
+    one row per map partition.  What is left is dealt out by ``line_id``.
     """
     cols = columns or CORPUS_COLUMNS
     if "line_id" not in cols:
         cols = ["line_id", *cols]
-    return corpus.select(*cols).distinct()
+    rows = corpus.select(*cols)
+    ids = corpus.groupBy(F.col("line_id").alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = materialize(ids.where("_n > 1").select("_repeated"))
+    if repeated.count() > REPEATED_IDS_BROADCAST:
+        return rows.distinct()
+    marked = rows.join(F.broadcast(repeated), F.col("line_id") == F.col("_repeated"), "left")
+    again = F.col("_repeated").isNotNull() | F.col("line_id").isNull()
+    once, several = (marked.where(c).select(*cols) for c in (~again, again))
+    return once.unionByName(several.distinct()).repartition("line_id")
 
 
 def corpus_documents(spark: SparkSession, location: Location, columns: list[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.text import as_document, element_counts, hash_bucket, java_string_hash, split_lines, tokenize
 from featureworks.operators.text import count_matching, filter_contains, fit_idf, hashing_tf, tfidf
 from featureworks.plans import corpus
-from featureworks.sources.text import read_text_lines
+from featureworks.sources.text import distinct_lines, read_text_lines
 
 
 def java_hash(s: str) -> int:
@@ -151,3 +151,12 @@ def test_tfidf_documents_shuffles_no_terms_of_documents(spark, lines):
     rows = {(r["line_id"], r["bucket"]): (r["tf"], r["tfidf"]) for r in found.collect()}
     assert rows[2, 0] == (1.0, pytest.approx(math.log(2)))
     assert rows[4, ord("c")] == (2.0, pytest.approx(2 * math.log(4 / 3)))
+
+
+def test_only_repeated_line_ids_are_compared_by_text(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "other"), (3, "c"), (None, "d"), (None, "d"), (4, None)]
+    found = distinct_lines(spark.createDataFrame(rows, "line_id long, text string"), ["line_id", "text"])
+    assert sorted(found.collect(), key=str) == sorted(set(rows), key=str)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    by_text = [part for part in plan.split("\n") if "Aggregate" in part and "text" in part]
+    assert len(by_text) == 1 and "Join" in plan.split(by_text[0])[1]
