@@ -33,7 +33,7 @@ def _labeled_line_features(spark: SparkSession, location: Location, num_features
     read them several times.
     """
     labels = materialize(consolidate_line_labels(spark, location).select(F.col("line_id").alias("id"), "label"))
-    docs = corpus_documents(spark, location).select(F.col("line_id").alias("id"), "text").join(labels, "id")
+    docs = corpus_documents(spark, location).select(F.col("line_id").alias("id"), "text").join(labels.hint("shuffle_hash"), "id")
     docs = materialize(docs.withColumn("train", in_keyed_sample(F.col("id"), fraction, seed)))
     rows = docs.select("id", "label", "train")
     toks = docs.select("id", "label", "train", tokenize(as_document(F.col("text"))).alias("tokens"))

@@ -266,7 +266,7 @@ def consolidate_line_labels(spark: SparkSession, location: Location) -> DataFram
     """(line_id, label, n_votes, n_agree): one topic label per corpus line by majority vote, ties to the smaller."""
     labels = read_table(spark, location, "line_labels").filter(F.col("label").isNotNull()).distinct()
     known = corpus_table(spark, location).select("line_id").distinct()
-    votes = labels.join(known, "line_id", "left_semi").groupBy("line_id", "label").agg(F.count(F.lit(1)).alias("votes"))
+    votes = labels.join(known.hint("shuffle_hash"), "line_id", "left_semi").groupBy("line_id", "label").agg(F.count(F.lit(1)).alias("votes"))
     return majority_label(votes)
 
 

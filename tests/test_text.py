@@ -160,3 +160,18 @@ def test_only_repeated_line_ids_are_compared_by_text(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     by_text = [part for part in plan.split("\n") if "Aggregate" in part and "text" in part]
     assert len(by_text) == 1 and "Join" in plan.split(by_text[0])[1]
+
+
+def test_labels_join_lines_without_sorting_them(spark, tmp_path):
+    lines = [(i, "f", i, f"text {i}") for i in range(9)]
+    spark.createDataFrame(lines, "line_id long, file_path string, line_no long, text string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
+    labels = [(1, "x", 2.0), (1, "y", 1.0), (1, "z", 1.0), (2, "x", 3.0), (2, "y", 0.0), (99, "x", 1.0)]
+    spark.createDataFrame(labels, "line_id long, annotator string, label double").write.parquet(f"{tmp_path}/line_labels.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        voted = corpus.consolidate_line_labels(spark, str(tmp_path))
+        assert "SortMergeJoin" not in voted._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, voted.collect())) == [(1, 1.0, 3, 2), (2, 0.0, 2, 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
