@@ -26,7 +26,7 @@ from featureworks.operators.text import explode_elements
 
 # Fewest tokens of a training partition when the partition count is derived from the corpus.
 TOKENS_PER_PARTITION = 250_000
-TOKENS_PER_WORD = 50  # and fewest per vocabulary word, beyond SPARE_PARTITIONS: a copy of the model is then small beside its text
+TOKENS_PER_WORD = 200  # and fewest per vocabulary word, beyond SPARE_PARTITIONS: 800 bytes of vectors a word are then less than its text
 SPARE_PARTITIONS = 16
 MOST_PARTITIONS = 1_000
 

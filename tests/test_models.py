@@ -236,6 +236,8 @@ def test_word_vector_copies_stay_in_proportion_to_the_corpus():
     for n_tokens in (10**7, 10**8, 10**9):
         copied = training_partitions(n_tokens, 60_000) * 60_000
         assert copied <= max(n_tokens / 50, 16 * 60_000)
+        copied_bytes, text_bytes = copied * 2 * 100 * 4, n_tokens * 6  # two vectors of 100 floats a word
+        assert copied_bytes <= max(text_bytes, 16 * 60_000 * 800)
 
 
 @pytest.fixture
