@@ -32,7 +32,7 @@ from featureworks.operators.text import (
 )
 from featureworks.session import complete_versions, materialize, work_dir
 from featureworks.sources.tables import Location, read_table
-from featureworks.sources.text import CORPUS_COLUMNS, corpus_documents, corpus_table, distinct_lines
+from featureworks.sources.text import CORPUS_COLUMNS, corpus_documents, corpus_table, dealt_by_id, distinct_lines
 
 BROADCAST_TOKENS = 1_000_000  # largest vocabulary that is sent to every task
 RANKED_ENTRIES = 500_000  # distinct tokens of documents that one task ranks
@@ -45,9 +45,9 @@ def line_match_counts(spark: SparkSession, location: Location, needles: Sequence
     those small numbers are shuffled to drop repeated deliveries of a line_id,
     then summed.
     """
-    per_row = corpus_table(spark, location).filter(F.col("text").isNotNull())
-    per_row = per_row.select("line_id", *line_match_columns(F.col("text"), needles))
-    per_id = per_row.dropDuplicates(["line_id"])
+    corpus = corpus_table(spark, location)
+    per_row = corpus.filter(F.col("text").isNotNull()).select("line_id", *line_match_columns(F.col("text"), needles))
+    per_id = dealt_by_id(per_row, corpus.count()).dropDuplicates(["line_id"])
     sums = [F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")]
     sums += [F.coalesce(F.sum(f"m{i}"), F.lit(0)).alias(f"m{i}") for i in range(len(needles))]
     return unpivot_counts(per_id.agg(*sums), needles)
@@ -96,8 +96,9 @@ def document_tokens(spark: SparkSession, location: Location, columns: Sequence[s
 
 def _document_count(spark: SparkSession, location: Location) -> int:
     """Number of documents: distinct line_ids with non-null text (a shuffle of ids only)."""
-    ids = corpus_table(spark, location).filter(F.col("text").isNotNull()).select("line_id").distinct()
-    return ids.count()
+    corpus = corpus_table(spark, location)
+    ids = corpus.filter(F.col("text").isNotNull()).select("line_id")
+    return dealt_by_id(ids, corpus.count()).distinct().count()
 
 
 def hashing_term_frequency(spark: SparkSession, location: Location, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
@@ -122,14 +123,10 @@ def tfidf_lines(spark: SparkSession, location: Location, num_features: int = DEF
     """(line_id, line_index, bucket, tf, tfidf): every line is a document, IDF fitted over all lines."""
     lines = corpus_lines(spark, location).select("line_id", "line_index", tokenize(F.col("line")).alias("tokens"))
     tf = hashing_tf(lines, ["line_id", "line_index"], num_features=num_features)
-    n_lines = (
-        corpus_table(spark, location)
-        .filter(F.col("text").isNotNull())
-        .select("line_id", F.size(split_lines(F.col("text"))).alias("n"))
-        .dropDuplicates(["line_id"])
-        .agg(F.coalesce(F.sum("n"), F.lit(0)))
-        .first()[0]
-    )
+    corpus = corpus_table(spark, location)
+    sizes = corpus.filter(F.col("text").isNotNull()).select("line_id", F.size(split_lines(F.col("text"))).alias("n"))
+    per_id = dealt_by_id(sizes, corpus.count()).dropDuplicates(["line_id"])
+    n_lines = per_id.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     idf = fit_idf(tf, int(n_lines), ["line_id", "line_index"])
     return tfidf(tf, idf, num_features).select("line_id", "line_index", "bucket", "tf", "tfidf")
 

@@ -15,6 +15,7 @@ from featureworks.operators.joins import broadcast_if_small
 from featureworks.session import materialize
 from featureworks.sources.tables import Location, read_table
 
+IDS_PER_TASK = 500_000  # line_ids that one task holds to find repeated ones
 REPEATED_IDS_BROADCAST = 3_000_000  # most line_ids delivered more than once that are sent to every task
 CORPUS_COLUMNS = ["line_id", "file_path", "line_no", "text", "file_modified_at", "ingested_at"]
 
@@ -61,6 +62,16 @@ def corpus_table(spark: SparkSession, location: Location) -> DataFrame:
     return read_table(spark, location, "corpus_lines")
 
 
+def dealt_by_id(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` of the corpus dealt out by ``line_id``, so that grouping them by it takes little memory of a task.
+
+    ``n_rows`` is the most rows there can be.  The number of tasks follows from it, since
+    ids are so short that tasks sized by bytes would each hold many millions.  For ids
+    and small numbers, not for texts: all deliveries of a line meet in one task.
+    """
+    return rows.repartition(n_rows // IDS_PER_TASK + 1, "line_id")
+
+
 def distinct_lines(corpus: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``line_id`` (rows with the same id are identical copies).
 
@@ -74,7 +85,7 @@ def distinct_lines(corpus: DataFrame, columns: list[str] | None = None) -> DataF
     if "line_id" not in cols:
         cols = ["line_id", *cols]
     rows = corpus.select(*cols)
-    ids = corpus.groupBy(F.col("line_id").alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
+    ids = dealt_by_id(corpus.select("line_id"), corpus.count()).groupBy(F.col("line_id").alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
     repeated = materialize(ids.where("_n > 1").select("_repeated"))
     if repeated.count() > REPEATED_IDS_BROADCAST:
         return rows.distinct()
@@ -87,5 +98,4 @@ def distinct_lines(corpus: DataFrame, columns: list[str] | None = None) -> DataF
 def corpus_documents(spark: SparkSession, location: Location, columns: list[str] | None = None) -> DataFrame:
     """One row per line_id with non-null text: the documents of the text-feature jobs."""
     cols = columns or ["line_id", "text"]
-    raw = corpus_table(spark, location).filter(F.col("text").isNotNull())
-    return distinct_lines(raw, cols)
+    return distinct_lines(corpus_table(spark, location), cols).filter(F.col("text").isNotNull())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.text import as_document, element_counts, hash_bucket, java_string_hash, split_lines, tokenize
 from featureworks.operators.text import count_matching, filter_contains, fit_idf, hashing_tf, tfidf
 from featureworks.plans import corpus
+from featureworks.sources import text
 from featureworks.sources.text import distinct_lines, read_text_lines
 
 
@@ -162,6 +163,16 @@ def test_only_repeated_line_ids_are_compared_by_text(spark):
     assert len(by_text) == 1 and "Join" in plan.split(by_text[0])[1]
 
 
+def test_a_task_holds_few_line_ids_however_many_there_are(spark, lines, monkeypatch):
+    jobs = [corpus.tfidf_documents, corpus.tfidf_lines, corpus.line_match_counts]
+    expected = [sorted(map(tuple, job(spark, lines).collect())) for job in jobs]
+    monkeypatch.setattr(text, "IDS_PER_TASK", 2)
+    assert [sorted(map(tuple, job(spark, lines).collect())) for job in jobs] == expected
+    counted = corpus.line_match_counts(spark, lines)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(line_id#\d+L, (\d+)\)", plan) == ["3"]
+
+
 def test_labels_join_lines_without_sorting_them(spark, tmp_path):
     lines = [(i, "f", i, f"text {i}") for i in range(9)]
     spark.createDataFrame(lines, "line_id long, file_path string, line_no long, text string").write.parquet(f"{tmp_path}/corpus_lines.parquet")
