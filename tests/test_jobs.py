@@ -14,9 +14,22 @@ from featureworks.plans import catalog, corpus, examples, scores, trees
 SLOW = {"svm_regularization_sweep", "document_quality_svm"}
 
 
+# Text files that the table set has no table for: blank, repeated and invalid lines made up for the test.
+ODD_FILES = {
+    "load_text_files": ("text_files", "file_path=a.txt", "one\n\none\r\n \t\rno break at the end"),
+    "load_libsvm_files": ("libsvm_files", "dataset=odd", "1 1:2\n1 1:2\n\nx 1:2\n0 3:nan\n# note\n2"),
+}
+
+
 @pytest.mark.parametrize("name", sorted(set(catalog()) - SLOW))
-def test_job_runs_on_odd_tables(spark, odd, name):
-    df = catalog()[name](spark, odd)
+def test_job_runs_on_odd_tables(spark, odd, tmp_path, name):
+    location = odd
+    if name in ODD_FILES:
+        table, folder, body = ODD_FILES[name]
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.txt").write_bytes(body.encode())
+        location = {table: str(tmp_path)}
+    df = catalog()[name](spark, location)
     assert df.count() >= 0
     assert len(df.columns) > 0
 
